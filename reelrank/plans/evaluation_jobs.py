@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.requests import decoded_user_id
 from reelrank.operators import ranking, scoring, topk
 from reelrank.operators.frames import combine_rows
+from reelrank.plans import reference_sql as rs
 from reelrank.plans.common import ratings, requests, saved_model
 from reelrank.settings import DEFAULT_K
 
@@ -98,3 +99,88 @@ def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         count(user_ids.join(rating_users, "uid", "left_anti"), "n_factor_users_without_ratings"),
         count(item_ids.join(rating_movies, "mid", "left_anti"), "n_factor_movies_without_ratings"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+SCORE_PAIRS_SQL = """
+SELECT r.userId, r.movieId, r.rating, r.timestamp,
+       coalesce(list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[]), 'NaN'::DOUBLE)::FLOAT AS prediction
+FROM movie_ratings r
+LEFT JOIN saved_user_factors u ON u.id = r.userId
+LEFT JOIN saved_item_factors i ON i.id = r.movieId
+"""
+
+DROP_COLD_START_SQL = """
+SELECT userId, movieId, rating, timestamp FROM movie_ratings
+WHERE userId IN (SELECT id FROM saved_user_factors) AND movieId IN (SELECT id FROM saved_item_factors)
+"""
+
+RMSE_SQL = f"""
+WITH {rs.SCORED_CTE}
+SELECT count(*) AS n_scored, sqrt(avg(power(rating::DOUBLE - prediction, 2))) AS rmse FROM scored
+"""
+
+RMSE_BY_USER_ACTIVITY_SQL = f"""
+WITH {rs.SCORED_CTE},
+activity AS (
+  SELECT userId, CASE WHEN n < 20 THEN '1-19' WHEN n < 50 THEN '20-49' WHEN n < 100 THEN '50-99'
+                      WHEN n < 500 THEN '100-499' ELSE '500+' END AS bucket
+  FROM (SELECT userId, count(*) AS n FROM movie_ratings WHERE {rs.USABLE} GROUP BY userId))
+SELECT a.bucket, count(DISTINCT s.userId) AS n_users, count(*) AS n_scored,
+       sqrt(avg(power(s.rating::DOUBLE - s.prediction, 2))) AS rmse
+FROM scored s JOIN activity a ON a.userId = s.userId GROUP BY a.bucket
+"""
+
+JOIN_PREDICTED_RELEVANT_SQL = f"""
+WITH {rs.TOP10_CTE},
+pred AS (SELECT userId, list(movieId ORDER BY rank) AS predicted_items FROM top10 GROUP BY userId),
+truth AS (SELECT userId, list_sort(list(movieId)) AS true_items FROM movie_ratings WHERE {rs.RELEVANT} GROUP BY userId)
+SELECT p.userId, p.predicted_items, t.true_items FROM pred p JOIN truth t ON p.userId = t.userId
+"""
+
+USER_RANKING_METRICS_SQL = f"""
+WITH {rs.TOP10_CTE}, {rs.RELEVANT_CTE}, {rs.USER_METRICS_CTE}
+SELECT userId, n_relevant, n_hits, precision_at_10, ndcg_at_10 FROM metrics
+"""
+
+PRECISION_AT_K_SQL = f"""
+WITH {rs.TOP10_CTE}, {rs.RELEVANT_CTE}, {rs.USER_METRICS_CTE}
+SELECT userId, precision_at_10 FROM metrics
+"""
+
+NDCG_AT_K_SQL = f"""
+WITH {rs.TOP10_CTE}, {rs.RELEVANT_CTE}, {rs.USER_METRICS_CTE}
+SELECT userId, ndcg_at_10 FROM metrics
+"""
+
+MEAN_RANKING_METRICS_SQL = f"""
+WITH {rs.TOP10_CTE}, {rs.RELEVANT_CTE}, {rs.USER_METRICS_CTE}
+SELECT count(*) AS n_users, avg(precision_at_10) AS mean_precision_at_10, avg(ndcg_at_10) AS mean_ndcg_at_10
+FROM metrics
+"""
+
+EVALUATE_SAVED_MODEL_SQL = f"""
+WITH {rs.TOP10_CTE}, {rs.RELEVANT_CTE}, {rs.USER_METRICS_CTE}, {rs.SCORED_CTE},
+err AS (SELECT count(*) AS n_scored, sqrt(avg(power(rating::DOUBLE - prediction, 2))) AS rmse FROM scored),
+means AS (SELECT count(*) AS n_users_evaluated, avg(precision_at_10) AS precision_at_10,
+                 avg(ndcg_at_10) AS ndcg_at_10 FROM metrics)
+SELECT * FROM err, means
+"""
+
+COLD_START_REPORT_SQL = f"""
+WITH {rs.DECODED_CTE},
+ru AS (SELECT DISTINCT userId AS id FROM movie_ratings WHERE userId IS NOT NULL),
+rm AS (SELECT DISTINCT movieId AS id FROM movie_ratings WHERE movieId IS NOT NULL),
+qu AS (SELECT DISTINCT userId::BIGINT AS id FROM decoded WHERE userId IS NOT NULL)
+SELECT
+  (SELECT count(*) FROM ru) AS n_rating_users,
+  (SELECT count(*) FROM ru WHERE id NOT IN (SELECT id FROM saved_user_factors)) AS n_rating_users_without_factors,
+  (SELECT count(*) FROM rm) AS n_rating_movies,
+  (SELECT count(*) FROM rm WHERE id NOT IN (SELECT id FROM saved_item_factors)) AS n_rating_movies_without_factors,
+  (SELECT count(*) FROM qu) AS n_request_users,
+  (SELECT count(*) FROM qu WHERE id NOT IN (SELECT id FROM saved_user_factors)) AS n_request_users_without_factors,
+  (SELECT count(*) FROM saved_user_factors WHERE id NOT IN (SELECT id FROM ru)) AS n_factor_users_without_ratings,
+  (SELECT count(*) FROM saved_item_factors WHERE id NOT IN (SELECT id FROM rm)) AS n_factor_movies_without_ratings
+"""

@@ -132,3 +132,33 @@ def validate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fold_in_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fold_in_users(ratings(spark, tables_dir), saved_model(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+SAVED_MODEL_SIDES_SQL = """
+SELECT 'user' AS side, id, features FROM saved_user_factors
+UNION ALL SELECT 'item', id, features FROM saved_item_factors
+"""
+
+VALIDATE_SAVED_MODEL_SQL = """
+WITH f AS (SELECT 'user' AS side, id, features FROM saved_user_factors
+           UNION ALL SELECT 'item', id, features FROM saved_item_factors),
+ids AS (SELECT side, id, count(*) AS n FROM f GROUP BY side, id),
+checked AS (
+  SELECT f.side, f.id, f.features, i.n,
+         f.features IS NOT NULL AND len(f.features) <> 16 AS wrong_length,
+         f.features IS NOT NULL AND list_bool_or(list_transform(f.features,
+             lambda x: x IS NULL OR isnan(x) OR isinf(x) OR x < 0)) AS bad_values
+  FROM f JOIN ids i ON i.side = f.side AND i.id IS NOT DISTINCT FROM f.id)
+SELECT side, count(*) AS n_rows, count(*) FILTER (WHERE id IS NULL) AS n_null_id,
+       (SELECT coalesce(sum(n - 1), 0) FROM ids WHERE ids.side = checked.side AND ids.id IS NOT NULL)::BIGINT
+         AS n_repeated_id,
+       count(*) FILTER (WHERE features IS NULL) AS n_null_features,
+       count(*) FILTER (WHERE wrong_length) AS n_wrong_length,
+       count(*) FILTER (WHERE coalesce(bad_values, false)) AS n_bad_values,
+       count(*) FILTER (WHERE id IS NOT NULL AND n = 1 AND features IS NOT NULL AND NOT wrong_length
+                        AND NOT coalesce(bad_values, false)) AS n_valid
+FROM checked GROUP BY side
+"""

@@ -152,3 +152,116 @@ def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popular_items(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """The k movies with the most distinct raters (ties: smaller id first)."""
     return popular_movies(ratings(spark, tables_dir), k)
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+USABLE_SQL = (
+    "userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)"
+)
+
+MOVIE_GENRES_SQL = """
+SELECT DISTINCT movieId, genre FROM (
+  SELECT movieId, trim(piece) AS genre
+  FROM (SELECT movieId, unnest(string_split(genres, '|')) AS piece FROM movies WHERE genres IS NOT NULL)
+) WHERE genre <> '' AND genre <> '(no genres listed)'
+"""
+
+CLEAN_RATINGS_SQL = f"SELECT userId, movieId, rating, timestamp FROM movie_ratings WHERE {USABLE_SQL}"
+
+FILTER_RELEVANT_SQL = "SELECT userId, movieId, rating, timestamp FROM movie_ratings WHERE rating >= 4.0"
+
+RELEVANT_ITEMS_PER_USER_SQL = """
+SELECT userId, list_sort(list(movieId)) AS true_items, count(*)::INT AS n_items
+FROM movie_ratings
+WHERE userId IS NOT NULL AND movieId IS NOT NULL AND (rating >= 4.0 OR isnan(rating))
+GROUP BY userId
+"""
+
+MOVIE_RATING_STATS_SQL = f"""
+SELECT r.movieId, m.title, count(*) AS n_ratings, count(DISTINCT r.userId) AS n_users,
+       avg(r.rating::DOUBLE) AS mean_rating, stddev_samp(r.rating::DOUBLE) AS stddev_rating
+FROM (SELECT * FROM movie_ratings WHERE {USABLE_SQL}) r
+LEFT JOIN movies m ON r.movieId = m.movieId
+GROUP BY r.movieId, m.title
+"""
+
+USER_RATING_STATS_SQL = f"""
+SELECT userId, count(*) AS n_ratings, count(DISTINCT movieId) AS n_movies,
+       avg(rating::DOUBLE) AS mean_rating, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM movie_ratings WHERE {USABLE_SQL}
+GROUP BY userId
+"""
+
+GENRE_RATING_STATS_SQL = f"""
+WITH g AS ({MOVIE_GENRES_SQL})
+SELECT g.genre, count(*) AS n_ratings, count(DISTINCT r.movieId) AS n_movies,
+       count(DISTINCT r.userId) AS n_users, avg(r.rating::DOUBLE) AS mean_rating
+FROM (SELECT * FROM movie_ratings WHERE {USABLE_SQL}) r JOIN g ON r.movieId = g.movieId
+GROUP BY g.genre
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS n_rows, count(*) / (SELECT count(*) FROM movie_ratings) AS share
+FROM movie_ratings GROUP BY rating
+"""
+
+RATINGS_PER_YEAR_SQL = f"""
+SELECT year(make_timestamp(timestamp * 1000000))::INT AS year, count(*) AS n_ratings,
+       count(DISTINCT userId) AS n_users, count(DISTINCT movieId) AS n_movies,
+       avg(rating::DOUBLE) AS mean_rating
+FROM movie_ratings
+WHERE {USABLE_SQL} AND timestamp BETWEEN 788918400 AND 1893455999
+GROUP BY 1
+"""
+
+USER_GENRE_PROFILE_SQL = f"""
+WITH g AS ({MOVIE_GENRES_SQL}),
+     r AS (SELECT * FROM movie_ratings WHERE {USABLE_SQL}),
+     per_user AS (SELECT userId, count(*) AS n FROM r WHERE movieId IN (SELECT movieId FROM g) GROUP BY userId)
+SELECT r.userId, g.genre, count(*) AS n_ratings, count(*) / any_value(p.n) AS share,
+       avg(r.rating::DOUBLE) AS mean_rating
+FROM r JOIN g ON r.movieId = g.movieId JOIN per_user p ON p.userId = r.userId
+GROUP BY r.userId, g.genre
+"""
+
+POPULAR_ITEMS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n_users DESC, movieId)::INT AS rank, movieId, n_users, mean_rating
+FROM (SELECT movieId, count(DISTINCT userId) AS n_users, avg(rating::DOUBLE) AS mean_rating
+      FROM movie_ratings WHERE {USABLE_SQL} GROUP BY movieId)
+ORDER BY n_users DESC, movieId LIMIT 10
+"""
+
+DUPLICATE_RATING_PAIRS_SQL = """
+SELECT userId, movieId, count(*) AS n_rows, count(DISTINCT rating) AS n_distinct_ratings,
+       min(CASE WHEN NOT isnan(rating) THEN rating END) AS min_rating,
+       max(CASE WHEN NOT isnan(rating) THEN rating END) AS max_rating,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM movie_ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL
+GROUP BY userId, movieId HAVING count(*) >= 2
+"""
+
+RATINGS_QUALITY_REPORT_SQL = f"""
+WITH base AS (
+  SELECT count(*) AS n_rows,
+         count(*) FILTER (WHERE userId IS NULL) AS n_null_user,
+         count(*) FILTER (WHERE movieId IS NULL) AS n_null_movie,
+         count(*) FILTER (WHERE rating IS NULL) AS n_null_rating,
+         count(*) FILTER (WHERE timestamp IS NULL) AS n_null_timestamp,
+         count(*) FILTER (WHERE isnan(rating)) AS n_nan_rating,
+         count(*) FILTER (WHERE NOT isnan(rating) AND (rating < 0.5 OR rating > 5.0)) AS n_out_of_range,
+         count(*) FILTER (WHERE NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0
+                          AND rating * 2 <> floor(rating * 2)) AS n_off_grid,
+         count(*) FILTER (WHERE timestamp < 788918400 OR timestamp > 1893455999) AS n_bad_timestamp
+  FROM movie_ratings),
+rows AS (SELECT coalesce(sum(n - 1), 0) AS n_repeated_rows
+         FROM (SELECT count(*) AS n FROM movie_ratings GROUP BY userId, movieId, rating, timestamp)),
+pairs AS (SELECT coalesce(sum(n - 1), 0) AS n_repeated_pairs
+          FROM (SELECT count(*) AS n FROM movie_ratings
+                WHERE userId IS NOT NULL AND movieId IS NOT NULL GROUP BY userId, movieId)),
+light AS (SELECT count(*) AS n_users_under_20 FROM (
+            SELECT userId, count(*) FILTER (WHERE {USABLE_SQL}) AS n FROM movie_ratings
+            WHERE userId IS NOT NULL GROUP BY userId) WHERE n > 0 AND n < 20)
+SELECT * FROM base, rows, pairs, light
+"""

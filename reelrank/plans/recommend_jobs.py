@@ -10,6 +10,7 @@ from reelrank.operators import ranking, topk
 from reelrank.operators.approx import approx_top_k
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.frames import attach_totals, combine_rows
+from reelrank.plans import reference_sql as rs
 from reelrank.plans.common import decoded_requests, links, movies, ratings, saved_model
 from reelrank.schemas import FLAT_RECS_SCHEMA
 from reelrank.settings import DEFAULT_K, scratch_path
@@ -188,3 +189,76 @@ def publish_recommendation_table(spark: SparkSession, tables_dir: str, root: str
     target = root or scratch_path(spark, "recommendation-table")
     publish_table(saved_top_k(spark, tables_dir), target)
     return read_published_table(spark, target, FLAT_RECS_SCHEMA)
+
+
+# Reference SQL (DuckDB, over the tables as views) stating what the jobs above
+# return; the test suite compares each job with its statement.
+
+FLATTEN_RECOMMENDATIONS_SQL = f"WITH {rs.TOP10_CTE} SELECT userId, rank, movieId, rating FROM top10"
+
+RECOMMEND_ALL_USERS_SQL = f"""
+WITH {rs.TOP10_CTE}
+SELECT userId, list({{'movieId': movieId, 'rating': rating}} ORDER BY rank) AS recommendations
+FROM top10 GROUP BY userId
+"""
+
+PREDICTED_ITEMS_PER_USER_SQL = f"""
+WITH {rs.TOP10_CTE}
+SELECT userId, list(movieId ORDER BY rank) AS predicted_items FROM top10 GROUP BY userId
+"""
+
+PUBLISH_RECOMMENDATION_TABLE_SQL = FLATTEN_RECOMMENDATIONS_SQL
+
+RECOMMEND_USER_SUBSET_SQL = f"""
+WITH {rs.TOP10_CTE}, {rs.DECODED_CTE}
+SELECT userId, rank, movieId, rating FROM top10
+WHERE userId IN (SELECT userId FROM decoded WHERE userId IS NOT NULL)
+"""
+
+RECOMMEND_UNSEEN_SQL = """
+SELECT userId, rank, movieId, rating FROM (
+  SELECT u.id AS userId, i.id AS movieId, list_dot_product(u.features, i.features) AS rating,
+         row_number() OVER (PARTITION BY u.id
+                            ORDER BY list_dot_product(u.features, i.features) DESC, i.id)::INT AS rank
+  FROM saved_user_factors u, saved_item_factors i
+  WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.userId = u.id AND r.movieId = i.id))
+WHERE rank <= 10
+"""
+
+ITEM_RECOMMENDATION_COUNTS_SQL = f"""
+WITH {rs.TOP10_CTE}
+SELECT i.id AS movieId, count(t.userId) AS n_lists, count(t.userId) FILTER (WHERE t.rank = 1) AS n_top1,
+       avg(t.rank::DOUBLE) AS mean_rank
+FROM saved_item_factors i LEFT JOIN top10 t ON t.movieId = i.id GROUP BY i.id
+"""
+
+ALREADY_RATED_IN_TOP10_SQL = f"""
+WITH {rs.TOP10_CTE},
+rated AS (SELECT DISTINCT userId, movieId FROM movie_ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL)
+SELECT t.userId, count(*)::INT AS n_listed, count(r.movieId)::INT AS n_already_rated,
+       count(*) FILTER (WHERE t.rating > 5.0)::INT AS n_above_5, max(t.rating) AS max_score
+FROM top10 t LEFT JOIN rated r ON r.userId = t.userId AND r.movieId = t.movieId
+GROUP BY t.userId
+"""
+
+ENRICH_RECOMMENDATIONS_SQL = f"""
+WITH {rs.TOP10_CTE}
+SELECT t.userId, t.rank, t.movieId, t.rating, m.title, m.genres, l.imdbId, l.tmdbId
+FROM top10 t LEFT JOIN movies m ON m.movieId = t.movieId LEFT JOIN movie_links l ON l.movieId = t.movieId
+"""
+
+GENRE_RECOMMENDATION_SHARE_SQL = f"""
+WITH {rs.TOP10_CTE},
+g AS (SELECT DISTINCT movieId, genre FROM (
+        SELECT movieId, trim(piece) AS genre
+        FROM (SELECT movieId, unnest(string_split(genres, '|')) AS piece FROM movies WHERE genres IS NOT NULL))
+      WHERE genre <> '' AND genre <> '(no genres listed)'),
+genred AS (SELECT DISTINCT movieId FROM g),
+entries AS (SELECT count(*) AS n FROM top10 WHERE movieId IN (SELECT movieId FROM genred)),
+rec AS (SELECT g.genre, count(*) AS n FROM top10 t JOIN g ON g.movieId = t.movieId GROUP BY g.genre),
+cat AS (SELECT genre, count(*) AS n FROM g GROUP BY genre)
+SELECT cat.genre, coalesce(rec.n, 0) AS n_recommended,
+       CASE WHEN (SELECT n FROM entries) > 0 THEN coalesce(rec.n, 0) / (SELECT n FROM entries) END AS rec_share,
+       cat.n / (SELECT count(*) FROM genred) AS catalog_share
+FROM cat LEFT JOIN rec ON rec.genre = cat.genre
+"""
