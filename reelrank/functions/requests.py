@@ -10,6 +10,11 @@ from reelrank.schemas import REQUEST_BODY_SCHEMA
 # JSON white space, trimmed before checking that a payload is one object.
 _JSON_SPACE = " \t\r\n"
 
+# The payload producers normally send: {"userId":N} or {"userId": N}.  It is
+# decoded with a regular expression; everything else goes through the JSON
+# reader, which costs several times more per record.
+_CANONICAL = r'^\{"userId": ?(-?(?:0|[1-9][0-9]{0,9}))\}$'
+
 
 def request_payload(value: str | Column = "value") -> Column:
     """The message value as text; invalid UTF-8 bytes become U+FFFD."""
@@ -31,4 +36,5 @@ def decoded_user_id(value: str | Column = "value") -> Column:
     trimmed = F.trim(payload, F.lit(_JSON_SPACE))
     one_object = trimmed.startswith("{") & trimmed.endswith("}")
     parsed = F.from_json(payload, REQUEST_BODY_SCHEMA).getField("userId")
-    return F.when(one_object, parsed)
+    canonical = F.regexp_extract(payload, _CANONICAL, 1).try_cast("int")
+    return F.when(payload.rlike(_CANONICAL), canonical).when(one_object, parsed)

@@ -14,11 +14,11 @@ from reelrank.functions.requests import decoded_user_id
 from reelrank.settings import ALS_RANK
 from reelrank.sources.model_store import FactorModel
 from reelrank.sources.requests import read_request_table
-from reelrank.sources.tables import read_table, table_path
+from reelrank.sources.tables import read_table, spread, table_path
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp")
+    return spread(read_table(spark, tables_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp"))
 
 
 def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
