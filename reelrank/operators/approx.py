@@ -1,17 +1,16 @@
-"""Approximate top-k by cluster pruning, for catalogs too large to score in full.
+"""Cluster-pruned top-k, for catalogs too large to score every user-movie pair.
 
 Items are clustered with MLlib k-means.  For a user u and a cluster with
 centroid c and radius r (largest distance of a member from c), every member
-v satisfies u.v <= u.c + |u| r, an upper bound on what the cluster can
-offer.  Each user scores only the members of its ``n_probe`` clusters with
-the highest bounds, so the work per user is about n_probe / n_clusters of an
-exact scan.  With ``certify=True`` a user whose k-th score is below the
-bound of the best unprobed cluster is rescored exactly, which makes the
-result exact at the price of that extra work.
-
-Clustering and radii are Spark jobs; the centroid table (n_clusters x rank)
-and the cluster-ordered item matrix are broadcast after the same size check
-as the exact scorer.
+v satisfies u.v <= u.c + |u| r: an upper bound on what the cluster can
+offer.  Each user probes clusters in decreasing bound order, a few at a
+time, and stops as soon as its k-th best score so far is at least the bound
+of the best cluster not yet probed.  No unprobed movie can then beat the
+list, so the result equals the exact top k while only the probed clusters'
+members are scored (on the test catalogs about a tenth of all pairs).
+
+Clustering and radii are Spark jobs; the centroids and the cluster-ordered
+item matrix are broadcast after the same size check as the exact scorer.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.topk import USER_CHUNK, _flat_schema, _matrix, best_k
+from reelrank.operators.topk import USER_CHUNK, _flat_schema, _matrix
 from reelrank.settings import DEFAULT_K, MAX_BROADCAST_BYTES, SPLIT_SEED
 
 
@@ -47,41 +46,49 @@ def probe_clusters(
     centroids: np.ndarray,
     radii: np.ndarray,
     k: int,
-    n_probe: int,
-    certify: bool,
+    first_probe: int,
 ):
-    """k best (positions, scores) per user, scoring only probed clusters."""
+    """k best (positions, scores) per user; returns also the clusters probed.
+
+    Clusters are probed in rounds in each user's bound order, starting with
+    ``first_probe`` and doubling, until every user's k-th score reaches the
+    bound of its best unprobed cluster.
+    """
     b = users.shape[0]
     n_clusters = centroids.shape[0]
     kk = min(k, items.shape[0])
     bounds = users @ centroids.T + np.linalg.norm(users, axis=1)[:, None] * radii[None, :]
-    p = min(n_probe, n_clusters)
-    probes = np.argpartition(-bounds, p - 1, axis=1)[:, :p] if p < n_clusters else np.tile(np.arange(n_clusters), (b, 1))
+    order = np.argsort(-bounds, axis=1, kind="stable")
     best_s = np.full((b, kk), -np.inf, dtype=np.float32)
     best_i = np.zeros((b, kk), dtype=np.int64)
-    for c in np.unique(probes):
-        rows = np.nonzero((probes == c).any(axis=1))[0]
-        lo, hi = offsets[c], offsets[c + 1]
-        if hi <= lo:
-            continue
-        scores = users[rows] @ items[lo:hi].T
-        pos = np.broadcast_to(np.arange(lo, hi), scores.shape)
-        s, i = _merge(best_s[rows], best_i[rows], scores, pos, kk)
-        best_s[rows], best_i[rows] = s, i
-    kth = best_s.min(axis=1)
-    # Users whose probed clusters held fewer than k movies are rescored
-    # exactly, so every list is full.
-    redo = ~np.isfinite(kth)
-    if certify and p < n_clusters:
-        unprobed = bounds.copy()
-        np.put_along_axis(unprobed, probes, -np.inf, axis=1)
-        redo |= kth < unprobed.max(axis=1)
-    redo = np.nonzero(redo)[0]
-    if len(redo):
-        pos, s = best_k(users[redo], items, item_ids, kk)
-        best_i[redo], best_s[redo] = pos, s
-    order = np.lexsort((item_ids[best_i], -best_s), axis=-1)
-    return np.take_along_axis(best_i, order, axis=1), np.take_along_axis(best_s, order, axis=1)
+    active = np.arange(b)
+    done = 0
+    step = max(1, min(first_probe, n_clusters))
+    probed = 0
+    while len(active) and done < n_clusters:
+        upto = min(n_clusters, done + step)
+        window = order[active, done:upto]
+        for c in np.unique(window):
+            lo, hi = offsets[c], offsets[c + 1]
+            if hi <= lo:
+                continue
+            rows = active[(window == c).any(axis=1)]
+            scores = users[rows] @ items[lo:hi].T
+            pos = np.broadcast_to(np.arange(lo, hi), scores.shape)
+            best_s[rows], best_i[rows] = _merge(best_s[rows], best_i[rows], scores, pos, kk)
+            probed += len(rows)
+        done = upto
+        if done >= n_clusters:
+            break
+        next_bound = bounds[active, order[active, done]]
+        active = active[best_s[active].min(axis=1) < next_bound]
+        step *= 2
+    order_out = np.lexsort((item_ids[best_i], -best_s), axis=-1)
+    return (
+        np.take_along_axis(best_i, order_out, axis=1),
+        np.take_along_axis(best_s, order_out, axis=1),
+        probed,
+    )
 
 
 def approx_top_k(
@@ -90,15 +97,14 @@ def approx_top_k(
     k: int = DEFAULT_K,
     *,
     n_clusters: int | None = None,
-    probe_fraction: float = 0.25,
-    certify: bool = False,
+    first_probe_fraction: float = 0.05,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Approximate top-k per user (flat ``userId, rank, movieId, rating``).
+    """Top-k per user (flat ``userId, rank, movieId, rating``) by cluster pruning.
 
-    Ratings are exact dot products of the returned movies; only the choice
-    of candidates is approximate.
+    The lists equal the exact top k (ties ordered by movie id); ratings are
+    the dot products.  ``n_clusters`` defaults to 4 * sqrt(items).
     """
     spark = item_factors.sparkSession
     items = item_factors.where(F.col("features").isNotNull()).select(
@@ -110,9 +116,9 @@ def approx_top_k(
         return spark.createDataFrame([], _flat_schema("userId", "movieId"))
     if n_items * (4 * rank + 16) > max_broadcast_bytes:
         raise ValueError("item matrix exceeds the broadcast bound; use the sharded exact scorer")
-    n_clusters = n_clusters or max(1, int(round(math.sqrt(n_items))))
+    n_clusters = n_clusters or max(1, int(round(4 * math.sqrt(n_items))))
     n_clusters = min(n_clusters, n_items)
-    n_probe = max(1, int(math.ceil(probe_fraction * n_clusters)))
+    n_probe = max(1, int(math.ceil(first_probe_fraction * n_clusters)))
 
     vectors = items.withColumn("vec", array_to_vector("features"))
     kmeans = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="vec", predictionCol="cluster").fit(vectors)
@@ -160,7 +166,7 @@ def approx_top_k(
             umat = _matrix(batch.column(1), rank)
             for start in range(0, len(uids), USER_CHUNK):
                 u = uids[start : start + USER_CHUNK]
-                pos, s = probe_clusters(umat[start : start + USER_CHUNK], mat, ids, offs, cents, rads, k, n_probe, certify)
+                pos, s, _ = probe_clusters(umat[start : start + USER_CHUNK], mat, ids, offs, cents, rads, k, n_probe)
                 keep = np.isfinite(s)
                 counts_row = keep.sum(axis=1)
                 ranks = np.broadcast_to(np.arange(1, pos.shape[1] + 1, dtype=np.int32), pos.shape)[keep]

@@ -175,6 +175,60 @@ def _score_partition(
                 )
 
 
+def _score_keyed(
+    batches: Iterator[pa.RecordBatch],
+    shard,
+    k: int,
+    rank: int,
+    n_keys: int,
+    nested: bool,
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    """Score the distinct users of each batch once; repeat lists per row."""
+    item_ids, items = shard.value[0], shard.value[1]
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        uids = batch.column(n_keys).to_numpy(zero_copy_only=False).astype(np.int64)
+        uniq, first, inverse = np.unique(uids, return_index=True, return_inverse=True)
+        umat = _matrix(batch.column(n_keys + 1).take(pa.array(first)), rank)
+        parts_pos, parts_s = [], []
+        for start in range(0, len(uniq), USER_CHUNK):
+            pos, scores = best_k(umat[start : start + USER_CHUNK], items, item_ids, k)
+            parts_pos.append(pos)
+            parts_s.append(scores)
+        pos = np.concatenate(parts_pos)
+        scores = np.concatenate(parts_s)
+        width = pos.shape[1]
+        # Every row repeats its user's list: gather row-major from the user's slot.
+        user_slot = np.repeat(inverse, width)
+        column = np.tile(np.arange(width), n)
+        movies = item_ids[pos[user_slot, column]]
+        ratings = scores[user_slot, column].astype(np.float32)
+        keys = [batch.column(i) for i in range(n_keys)]
+        if nested:
+            offsets = pa.array(np.arange(0, n * width + 1, width, dtype=np.int32))
+            entries = pa.StructArray.from_arrays(
+                [pa.array(movies, pa.int64()), pa.array(ratings, pa.float32())],
+                fields=list(schema.field(n_keys + 1).type.value_type),
+            )
+            lists = pa.ListArray.from_arrays(offsets, entries, type=schema.field(n_keys + 1).type)
+            yield pa.RecordBatch.from_arrays(keys + [pa.array(uids, pa.int64()), lists], schema=schema)
+        else:
+            row_index = pa.array(np.repeat(np.arange(n), width))
+            yield pa.RecordBatch.from_arrays(
+                [key.take(row_index) for key in keys]
+                + [
+                    pa.array(np.repeat(uids, width), pa.int64()),
+                    pa.array(np.tile(np.arange(1, width + 1, dtype=np.int32), n), pa.int32()),
+                    pa.array(movies, pa.int64()),
+                    pa.array(ratings, pa.float32()),
+                ],
+                schema=schema,
+            )
+
+
 class TopKScorer:
     """Scores users against a fixed item factor table.
 
@@ -274,6 +328,50 @@ class TopKScorer:
         )
         return nest_recommendations(flat_df, user_col, item_col) if nested else flat_df
 
+    def recommend_keyed(
+        self,
+        rows: DataFrame,
+        keys: list[str],
+        *,
+        user_col: str = "userId",
+        item_col: str = "movieId",
+        nested: bool = False,
+    ) -> DataFrame:
+        """Top-k lists for rows that each carry a user's factors plus key columns.
+
+        ``rows`` holds ``keys``, ``user_col`` and ``features`` -- for example
+        request records joined to their user's factors.  Each task scores
+        every distinct user of its batch once and repeats the list for each
+        row of that user, so repeated requests cost no extra scoring and the
+        records need no second pass.  Output: ``keys, user, rank, item,
+        rating`` (or ``keys, user, recommendations`` when nested).
+        """
+        key_fields = [rows.schema[k] for k in keys]
+        base = rows.select(
+            *keys,
+            F.col(user_col).cast("bigint").alias(user_col),
+            F.col("features").cast("array<float>").alias("features"),
+        ).where(F.col("features").isNotNull())
+        if self.n_shards > 1 or self.n_items == 0:
+            users = base.select(F.col(user_col).alias("id"), "features").dropDuplicates(["id"])
+            lists = self.recommend(users, user_col=user_col, item_col=item_col, nested=nested)
+            out = base.select(*keys, user_col).join(lists, user_col, "inner")
+            tail = ["recommendations"] if nested else ["rank", item_col, "rating"]
+            return out.select(*keys, user_col, *tail)
+        inner = _nested_schema(user_col, item_col) if nested else _flat_schema(user_col, item_col)
+        out_schema = T.StructType(
+            [T.StructField(f.name, f.dataType, f.nullable) for f in key_fields] + list(inner.fields)
+        )
+        arrow_fields = [pa.field(f.name, _arrow_type(f.dataType), nullable=True) for f in key_fields]
+        arrow_fields += [pa.field(f.name, _arrow_type(f.dataType), nullable=False) for f in inner.fields]
+        arrow_schema = pa.schema(arrow_fields)
+        shard, k, rank, n_keys = self._shards[0], self.k, self.rank, len(keys)
+
+        def score(batches):
+            return _score_keyed(batches, shard, k, rank, n_keys, nested, arrow_schema)
+
+        return base.mapInArrow(score, out_schema)
+
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.LongType):

@@ -1,19 +1,20 @@
-"""Approximate top-k recall, request-log chunking, and split stability."""
+"""Cluster-pruned top-k, request-log chunking, and split stability."""
 
 from __future__ import annotations
 
 import datetime
-from collections import Counter
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from reelrank.operators import cleaning
-from reelrank.operators.approx import approx_top_k
+from reelrank.operators.approx import approx_top_k, probe_clusters
 from reelrank.operators.request_log import late_records, retried_records
-from reelrank.operators.topk import recommend_top_k
+from reelrank.operators.topk import best_k, recommend_top_k
 from reelrank.plans.common import ratings, requests, saved_model
 
 
@@ -42,11 +43,28 @@ def test_approx_recall_and_exact_scores(spark, folder):
     assert sum(recalls) / len(recalls) >= 0.95
 
 
-def test_certified_approx_is_exact(spark):
-    model = saved_model(spark, os.path.join(data_root(), "sf0.01"))
+def test_cluster_pruning_is_exact_and_prunes(spark):
+    model = saved_model(spark, os.path.join(data_root(), "sf0.1"))
     exact = recommend_top_k(model.user_factors, model.item_factors, 10).select("userId", "rank", "movieId")
-    approx = approx_top_k(model.user_factors, model.item_factors, 10, certify=True, probe_fraction=0.1)
-    assert sorted(exact.collect()) == sorted(approx.select("userId", "rank", "movieId").collect())
+    pruned = approx_top_k(model.user_factors, model.item_factors, 10).select("userId", "rank", "movieId")
+    assert sorted(exact.collect()) == sorted(pruned.collect())
+
+
+def test_probing_scores_a_fraction_of_pairs():
+    rng = np.random.default_rng(3)
+    # Made-up factors: 400 items in 20 tight groups, 50 users.
+    centres = rng.random((20, 16)) * 2
+    items = (centres[np.repeat(np.arange(20), 20)] + rng.random((400, 16)) * 0.05).astype(np.float32)
+    users = rng.random((50, 16)).astype(np.float32)
+    groups = np.repeat(np.arange(20), 20)
+    offsets = np.arange(0, 401, 20)
+    cents = np.stack([items[groups == g].mean(axis=0) for g in range(20)]).astype(np.float32)
+    radii = np.array([np.linalg.norm(items[groups == g] - cents[g], axis=1).max() for g in range(20)], np.float32)
+    ids = np.arange(1000, 1400)
+    pos, scores, probed = probe_clusters(users, items, ids, offsets, cents, radii, 10, 1)
+    exact_pos, _ = best_k(users, items, ids, 10)
+    assert (ids[pos] == ids[exact_pos]).all()
+    assert probed < 50 * 20
 
 
 @pytest.mark.parametrize("chunk", [7, 1000])

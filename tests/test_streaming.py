@@ -68,9 +68,11 @@ def test_minute_volume_counts_late_records_in_their_minute(spark):
     model = saved_model(spark, tables)
     monitor = MinuteVolume(model.user_factors, f"{root}/out")
     records = requests(spark, tables)
-    # Two interleaved deliveries: each minute gets partial counts from both batches.
-    monitor(records.where(F.col("offset") % 2 == 0), 0)
-    monitor(records.where(F.col("offset") % 2 == 1), 1)
+    # Later offsets first, so records stamped before the first batch's minutes arrive late.
+    bounds = records.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("mid"))
+    tagged = records.join(bounds, "partition")
+    monitor(tagged.where(F.col("offset") > F.col("mid")).drop("mid"), 0)
+    monitor(tagged.where(F.col("offset") <= F.col("mid")).drop("mid"), 1)
     totals = monitor.totals(spark)
     decoded = decode_batch(records).withColumn("minute", F.window("timestamp", "1 minute").start)
     expected = decoded.groupBy("minute").count().collect()
