@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import NO_GENRES, genre_list, normalized_tag, title_has_year, title_name, title_year
-from reelrank.operators.frames import combine_rows
+from reelrank.operators.frames import combine_rows, top_n_per_group
 
 
 def parse_titles(movies: DataFrame) -> DataFrame:
@@ -37,14 +37,12 @@ def top_tags(tags: DataFrame, n: int = 3) -> DataFrame:
     """Each movie's n most used tags by distinct taggers, ties by tag text.
 
     Ranking runs on the per-(movie, tag) counts, one row per distinct tag,
-    not on the raw tag rows.
+    in two stages so that a movie with very many distinct tags is ranked
+    across many tasks.
     """
-    counts = tag_counts(tags)
-    w = Window.partitionBy("movieId").orderBy(F.col("n_users").desc(), F.col("tag").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("movieId", "rank", "tag", "n_users")
+    order = [F.col("n_users").desc(), F.col("tag").asc()]
+    return top_n_per_group(tag_counts(tags), ["movieId"], order, n, spread_on=["tag"]).select(
+        "movieId", "rank", "tag", "n_users"
     )
 
 

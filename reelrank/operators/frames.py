@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,35 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
         .join(F.broadcast(totals.withColumn(key, F.lit(1))), key, "inner")
         .drop(key)
     )
+
+
+def broadcast_if_bounded(df: DataFrame, row_bytes: int, max_bytes: int) -> DataFrame:
+    """``df`` marked for broadcast when its counted size fits ``max_bytes``.
+
+    The size is proven, not estimated: the rows are counted (a metadata read
+    for a plain Parquet table) and multiplied by the fixed width of a row.
+    Beyond the bound the frame is returned unmarked and the join shuffles.
+    """
+    n = df.count()
+    return F.broadcast(df) if n * row_bytes <= max_bytes else df
+
+
+def top_n_per_group(
+    df: DataFrame, group: list[str], order: list[Column], n: int, spread_on: list[str], buckets: int = 64
+) -> DataFrame:
+    """The first ``n`` rows of each group under ``order`` (a total order), with ``rank``.
+
+    Two stages keep a very large group from landing in one task: rows are
+    first ranked within (group, hash bucket of ``spread_on``) and cut to n,
+    then the at most ``buckets`` x n survivors of each group are ranked again.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_on]), F.lit(buckets))
+    within_bucket = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    survivors = (
+        df.withColumn("_bucket", salt)
+        .withColumn("_r", F.row_number().over(within_bucket))
+        .where(F.col("_r") <= n)
+        .drop("_r", "_bucket")
+    )
+    within_group = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn("rank", F.row_number().over(within_group).cast("int")).where(F.col("rank") <= n)

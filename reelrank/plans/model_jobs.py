@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelrank.operators import cleaning, ranking, scoring
 from reelrank.operators.factorization import fit_als, fold_in_users
@@ -16,21 +14,6 @@ from reelrank.plans.common import ratings, saved_model
 from reelrank.settings import DEFAULT_K, scratch_path
 from reelrank.sources.model_store import FactorModel, load_model, save_als_model, save_model
 
-TRAIN_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("n_read", T.LongType()),
-        T.StructField("n_dropped", T.LongType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("n_test", T.LongType()),
-        T.StructField("n_scored", T.LongType()),
-        T.StructField("rmse", T.DoubleType()),
-        T.StructField("n_users_evaluated", T.LongType()),
-        T.StructField("precision_at_10", T.DoubleType()),
-        T.StructField("ndcg_at_10", T.DoubleType()),
-    ]
-)
-
-
 def fit_als_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``side, id, features`` of a model fitted on all usable ratings."""
     return FactorModel.from_als(fit_als(ratings(spark, tables_dir))).sides()
@@ -51,39 +34,33 @@ def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str |
     relevant pairs of all rows.  Returns one report row.
     """
     raw = ratings(spark, tables_dir)
-    split = cleaning.split_train_test(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = split.where(F.col("side") == "train").drop("side")
-        test = split.where(F.col("side") == "test").drop("side")
-        als = fit_als(train)
-        save_als_model(als, model_path or scratch_path(spark, "als-model"))
-        model = FactorModel.from_als(als)
-        counts = combine_rows(
-            cleaning.cleaning_counts(raw).select("n_read", (F.col("n_read") - F.col("n_kept")).alias("n_dropped")),
-            split.agg(
-                F.count_if(F.col("side") == "train").alias("n_train"),
-                F.count_if(F.col("side") == "test").alias("n_test"),
-            ),
-        )
-        error = scoring.rmse(scoring.scored_usable(test, model))
-        lists = recommend_top_k(model.user_factors, model.item_factors, DEFAULT_K)
-        means = ranking.mean_ranking_metrics(ranking.user_ranking_metrics(lists, raw), DEFAULT_K)
-        report = combine_rows(counts, error, means).select(
-            "n_read",
-            "n_dropped",
-            "n_train",
-            "n_test",
-            "n_scored",
-            "rmse",
-            F.col("n_users").alias("n_users_evaluated"),
-            F.col("mean_precision_at_10").alias("precision_at_10"),
-            F.col("mean_ndcg_at_10").alias("ndcg_at_10"),
-        )
-        # One report row reaches the driver before the cached split is freed.
-        row = report.first()
-    finally:
-        split.unpersist()
-    return spark.createDataFrame([tuple(row)], TRAIN_REPORT_SCHEMA)
+    split = cleaning.split_train_test(raw)
+    train = split.where(F.col("side") == "train").drop("side")
+    test = split.where(F.col("side") == "test").drop("side")
+    als = fit_als(train)
+    save_als_model(als, model_path or scratch_path(spark, "als-model"))
+    model = FactorModel.from_als(als)
+    counts = combine_rows(
+        cleaning.cleaning_counts(raw).select("n_read", (F.col("n_read") - F.col("n_kept")).alias("n_dropped")),
+        split.agg(
+            F.count_if(F.col("side") == "train").alias("n_train"),
+            F.count_if(F.col("side") == "test").alias("n_test"),
+        ),
+    )
+    error = scoring.rmse(scoring.scored_usable(test, model))
+    lists = recommend_top_k(model.user_factors, model.item_factors, DEFAULT_K)
+    means = ranking.mean_ranking_metrics(ranking.user_ranking_metrics(lists, raw), DEFAULT_K)
+    return combine_rows(counts, error, means).select(
+        F.col("n_read").cast("bigint").alias("n_read"),
+        F.col("n_dropped").cast("bigint").alias("n_dropped"),
+        F.col("n_train").cast("bigint").alias("n_train"),
+        F.col("n_test").cast("bigint").alias("n_test"),
+        F.col("n_scored").cast("bigint").alias("n_scored"),
+        "rmse",
+        F.col("n_users").cast("bigint").alias("n_users_evaluated"),
+        F.col("mean_precision_at_10").alias("precision_at_10"),
+        F.col("mean_ndcg_at_10").alias("ndcg_at_10"),
+    )
 
 
 def heldout_ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
