@@ -47,10 +47,8 @@ def saved_model(spark: SparkSession, tables_dir: str, rank: int = ALS_RANK) -> F
 def decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``partition, offset, timestamp, userId`` for every request record
     (``userId`` null when the payload is not a valid request)."""
-    decoded = requests(spark, tables_dir).select(
-        "partition", "offset", "timestamp", decoded_user_id("value").alias("userId")
-    )
-    return spread(decoded)
+    records = spread(requests(spark, tables_dir).select("partition", "offset", "timestamp", "value"))
+    return records.select("partition", "offset", "timestamp", decoded_user_id("value").alias("userId"))
 
 
 def known_user_flag(decoded: DataFrame, model: FactorModel) -> DataFrame:
