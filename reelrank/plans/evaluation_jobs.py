@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,32 +74,48 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of ids the saved model cannot score, and model ids never rated."""
+    """Counts of ids the saved model cannot score, and model ids never rated.
+
+    Every place an id appears -- a rating, a factor row, a decoded request --
+    becomes an ``(side, id, tag)`` row with one bit per source.  One
+    aggregation per ``(side, id)`` ORs the bits (combined map-side first, so
+    each task ships at most one row per id it saw), and a final one-row
+    aggregation counts the bit patterns.  The whole report is one shuffle of
+    distinct ids, however many ratings and requests there are.
+    """
     model = saved_model(spark, tables_dir)
     rating_rows = ratings(spark, tables_dir)
-    user_ids = model.user_factors.select(F.col("id").alias("uid"))
-    item_ids = model.item_factors.select(F.col("id").alias("mid"))
-    rating_users = rating_rows.where(F.col("userId").isNotNull()).select(F.col("userId").alias("uid")).distinct()
-    rating_movies = rating_rows.where(F.col("movieId").isNotNull()).select(F.col("movieId").alias("mid")).distinct()
-    asked = (
-        requests(spark, tables_dir)
-        .select(decoded_user_id("value").cast("bigint").alias("uid"))
-        .where(F.col("uid").isNotNull())
-        .distinct()
+    rated, modelled, asked = 1, 2, 4
+
+    def tagged(df: DataFrame, side: str, id_col, tag: int) -> DataFrame:
+        return df.select(F.lit(side).alias("side"), id_col.cast("bigint").alias("id"), F.lit(tag).alias("tag"))
+
+    ids = reduce(
+        DataFrame.unionByName,
+        [
+            tagged(rating_rows, "user", F.col("userId"), rated),
+            tagged(rating_rows, "movie", F.col("movieId"), rated),
+            tagged(model.user_factors, "user", F.col("id"), modelled),
+            tagged(model.item_factors, "movie", F.col("id"), modelled),
+            tagged(requests(spark, tables_dir), "user", decoded_user_id("value"), asked),
+        ],
     )
-
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(name))
-
-    return combine_rows(
-        count(rating_users, "n_rating_users"),
-        count(rating_users.join(user_ids, "uid", "left_anti"), "n_rating_users_without_factors"),
-        count(rating_movies, "n_rating_movies"),
-        count(rating_movies.join(item_ids, "mid", "left_anti"), "n_rating_movies_without_factors"),
-        count(asked, "n_request_users"),
-        count(asked.join(user_ids, "uid", "left_anti"), "n_request_users_without_factors"),
-        count(user_ids.join(rating_users, "uid", "left_anti"), "n_factor_users_without_ratings"),
-        count(item_ids.join(rating_movies, "mid", "left_anti"), "n_factor_movies_without_ratings"),
+    per_id = ids.where(F.col("id").isNotNull()).groupBy("side", "id").agg(F.bit_or("tag").alias("tags"))
+
+    def n(side: str, has: int, lacks: int = 0):
+        tags = F.col("tags")
+        hit = (F.col("side") == side) & (tags.bitwiseAND(has) == has) & (tags.bitwiseAND(lacks) == 0)
+        return F.count_if(hit).cast("bigint")
+
+    return per_id.agg(
+        n("user", rated).alias("n_rating_users"),
+        n("user", rated, modelled).alias("n_rating_users_without_factors"),
+        n("movie", rated).alias("n_rating_movies"),
+        n("movie", rated, modelled).alias("n_rating_movies_without_factors"),
+        n("user", asked).alias("n_request_users"),
+        n("user", asked, modelled).alias("n_request_users_without_factors"),
+        n("user", modelled, rated).alias("n_factor_users_without_ratings"),
+        n("movie", modelled, rated).alias("n_factor_movies_without_ratings"),
     )
 
 
