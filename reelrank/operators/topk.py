@@ -8,10 +8,12 @@ k best items per user, so user factors are never shuffled and no user-item
 pair is ever emitted as a row: the output is exactly k rows (or one nested
 list) per user.
 
-When the item matrix exceeds the bound, items are split by hash into shards
-that each fit; every shard is scored the same way, giving k candidates per
-user and shard, and the candidates are merged per user (a shuffle of
-k x shards rows per user).
+When the item matrix exceeds the bound nothing goes through the driver:
+items are split by hash into shards that each fit in a task, users into
+blocks of bounded size, and every (user block, item shard) cell is one
+cogrouped task that scores its users against its items.  Each cell yields k
+candidates per user; the candidates are merged per user (k x shards rows per
+user, whatever the catalog size).
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from reelrank.settings import DEFAULT_K, MAX_BROADCAST_BYTES
 # block to USER_CHUNK x ITEM_CHUNK floats (32 MiB).
 USER_CHUNK = 512
 ITEM_CHUNK = 16384
+# Bytes of user factors one cell of the sharded plan holds.
+USER_BLOCK_BYTES = 64 * 1024 * 1024
 
 
 def _flat_schema(user_col: str, item_col: str) -> T.StructType:
@@ -229,13 +233,58 @@ def _score_keyed(
             )
 
 
+def _score_cell(user_rows, item_rows, k, rank, has_exclude, user_col, item_col):
+    """k best items of one item shard for each user of one block (pandas in, pandas out)."""
+    import pandas as pd
+
+    empty = pd.DataFrame(
+        {user_col: np.zeros(0, np.int64), item_col: np.zeros(0, np.int64), "rating": np.zeros(0, np.float32)}
+    )
+    if user_rows.empty or item_rows.empty:
+        return empty
+    uids = user_rows["id"].to_numpy(dtype=np.int64)
+    umat = np.stack(user_rows["features"].to_numpy()).astype(np.float32).reshape(len(uids), rank)
+    iids = item_rows["id"].to_numpy(dtype=np.int64)
+    imat = np.stack(item_rows["features"].to_numpy()).astype(np.float32).reshape(len(iids), rank)
+    order = np.argsort(iids, kind="stable")
+    sorted_ids = iids[order]
+    parts = []
+    for start in range(0, len(uids), USER_CHUNK):
+        stop = min(start + USER_CHUNK, len(uids))
+        mask_rows = mask_items = None
+        if has_exclude:
+            lists = [x if x is not None else [] for x in user_rows["exclude"].iloc[start:stop]]
+            lengths = np.array([len(x) for x in lists], dtype=np.int64)
+            flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists]) if lengths.sum() else None
+            rows = np.repeat(np.arange(stop - start), lengths)
+            if flat is None:
+                mask_rows, mask_items = rows, rows
+            else:
+                at = np.minimum(np.searchsorted(sorted_ids, flat), len(sorted_ids) - 1)
+                hit = sorted_ids[at] == flat
+                mask_rows, mask_items = rows[hit], order[at[hit]]
+        pos, scores = best_k(umat[start:stop], imat, iids, k, mask_rows, mask_items)
+        keep = np.isfinite(scores)
+        parts.append(
+            pd.DataFrame(
+                {
+                    user_col: np.repeat(uids[start:stop], keep.sum(axis=1)),
+                    item_col: iids[pos][keep],
+                    "rating": scores[keep].astype(np.float32),
+                }
+            )
+        )
+    return pd.concat(parts, ignore_index=True) if parts else empty
+
+
 class TopKScorer:
     """Scores users against a fixed item factor table.
 
-    Building the scorer counts the items, checks the matrix size against the
-    broadcast bound and broadcasts it (in shards if needed) once; every later
+    Building the scorer counts the items and checks the matrix size against
+    the broadcast bound.  A matrix within it is broadcast once and every later
     ``recommend`` call -- for all users, a subset, or each micro-batch of a
-    stream -- reuses those broadcasts.
+    stream -- reuses that broadcast; a larger one is scored in distributed
+    (user block, item shard) cells and never reaches the driver.
     """
 
     def __init__(
@@ -261,17 +310,14 @@ class TopKScorer:
         self.rank = int(stats["hi"] or 0)
         matrix_bytes = self.n_items * (4 * self.rank + 8)
         self.n_shards = max(1, math.ceil(1.25 * matrix_bytes / max_broadcast_bytes))
-        sc = spark.sparkContext
+        self._items = items
         self._shards = []
-        for s in range(self.n_shards):
-            part = items
-            if self.n_shards > 1:
-                part = items.where(F.pmod(F.xxhash64("id"), F.lit(self.n_shards)) == s)
-            table = part.toArrow()
+        if self.n_shards == 1 and self.n_items:
+            table = items.toArrow()
             ids = table.column("id").to_numpy().astype(np.int64)
             order = np.argsort(ids, kind="stable")
             matrix = _matrix(table.column("features"), self.rank)
-            self._shards.append(sc.broadcast((ids, matrix, ids[order], order)))
+            self._shards.append(spark.sparkContext.broadcast((ids, matrix, ids[order], order)))
 
     def recommend(
         self,
@@ -299,34 +345,71 @@ class TopKScorer:
         if self.n_items == 0:
             schema = _nested_schema(user_col, item_col) if nested else flat
             return users.sparkSession.createDataFrame([], schema)
-        direct = nested and self.n_shards == 1
-        out_schema = _nested_schema(user_col, item_col) if direct else flat
+        if self.n_shards > 1:
+            flat_df = self._sharded(users, user_col, item_col, exclude_col is not None)
+            return nest_recommendations(flat_df, user_col, item_col) if nested else flat_df
+        out_schema = _nested_schema(user_col, item_col) if nested else flat
         arrow_schema = pa.schema(
             [pa.field(f.name, _arrow_type(f.dataType), nullable=False) for f in out_schema.fields]
         )
-        k, rank = self.k, self.rank
-        parts = []
-        for shard in self._shards:
-
-            def score(batches, shard=shard):
-                return _score_partition(batches, shard, k, rank, direct, arrow_schema)
-
-            parts.append(users.mapInArrow(score, out_schema))
-        if direct or self.n_shards == 1:
-            out = parts[0]
-            if nested and exclude_col is not None:
-                out = out.where(F.size("recommendations") > 0)
-            return out
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
+        shard, k, rank = self._shards[0], self.k, self.rank
+
+        def score(batches):
+            return _score_partition(batches, shard, k, rank, nested, arrow_schema)
+
+        out = users.mapInArrow(score, out_schema)
+        if nested and exclude_col is not None:
+            out = out.where(F.size("recommendations") > 0)
+        return out
+
+    def _sharded(self, users: DataFrame, user_col: str, item_col: str, has_exclude: bool) -> DataFrame:
+        """Flat top-k from (user block, item shard) cells, for catalogs beyond the bound.
+
+        Users are replicated once per shard and items once per block, so every
+        cell meets in one cogroup task; a cell holds at most one block of users
+        (``USER_BLOCK_BYTES``) and one shard of items.  An excluded id only
+        travels with the copy of its user that meets the id's shard.
+        """
+        k, rank, n_shards = self.k, self.rank, self.n_shards
+        n_users = users.count()
+        n_blocks = max(1, math.ceil(n_users * (4 * rank + 8) / USER_BLOCK_BYTES))
+
+        def shard_of(c):
+            return F.pmod(F.xxhash64(c), F.lit(n_shards))
+
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))
+        user_side = users.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))).withColumn(
+            "_shard", every_shard
+        )
+        if has_exclude:
+            user_side = user_side.withColumn(
+                "exclude", F.filter("exclude", lambda x: shard_of(x) == F.col("_shard"))
+            )
+        item_side = self._items.withColumn("_shard", shard_of("id")).withColumn(
+            "_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        )
+        schema = T.StructType(
+            [
+                T.StructField(user_col, T.LongType(), False),
+                T.StructField(item_col, T.LongType(), False),
+                T.StructField("rating", T.FloatType(), False),
+            ]
+        )
+
+        def cell(user_rows, item_rows):
+            return _score_cell(user_rows, item_rows, k, rank, has_exclude, user_col, item_col)
+
+        candidates = (
+            user_side.groupBy("_block", "_shard")
+            .cogroup(item_side.groupBy("_block", "_shard"))
+            .applyInPandas(cell, schema)
+        )
         w = Window.partitionBy(user_col).orderBy(F.col("rating").desc(), F.col(item_col).asc())
-        flat_df = (
-            merged.withColumn("rank", F.row_number().over(w))
+        return (
+            candidates.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select(user_col, "rank", item_col, "rating")
         )
-        return nest_recommendations(flat_df, user_col, item_col) if nested else flat_df
 
     def recommend_keyed(
         self,

@@ -61,6 +61,29 @@ def test_sharded_scoring_equals_single_broadcast(spark):
     )
 
 
+def test_sharded_cells_match_broadcast_with_blocks_and_exclusions(spark, monkeypatch):
+    from reelrank.operators import topk
+
+    # A small user block forces several user blocks as well as several item shards.
+    monkeypatch.setattr(topk, "USER_BLOCK_BYTES", 500)
+    users, _ = _factors(spark, 30, 16, 11)
+    items, _ = _factors(spark, 120, 16, 12, start=10)
+    seen = spark.createDataFrame(
+        [(1, list(range(10, 60))), (2, list(range(10, 130))), (3, []), (4, None)],
+        "id bigint, seen array<bigint>",
+    )
+    rows = users.join(seen, "id", "left")
+    one = TopKScorer(items, 10)
+    many = TopKScorer(items, 10, max_broadcast_bytes=1500)
+    assert many.n_shards > 2
+    assert sorted(one.recommend(rows, exclude_col="seen").collect()) == sorted(
+        many.recommend(rows, exclude_col="seen").collect()
+    )
+    assert sorted(one.recommend(rows, exclude_col="seen", nested=True).collect()) == sorted(
+        many.recommend(rows, exclude_col="seen", nested=True).collect()
+    )
+
+
 def test_excluded_items_do_not_compete(spark):
     users, umat = _factors(spark, 5, 16, 7)
     items, imat = _factors(spark, 12, 16, 8, start=100)
