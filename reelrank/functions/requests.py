@@ -36,5 +36,6 @@ def decoded_user_id(value: str | Column = "value") -> Column:
     trimmed = F.trim(payload, F.lit(_JSON_SPACE))
     one_object = trimmed.startswith("{") & trimmed.endswith("}")
     parsed = F.from_json(payload, REQUEST_BODY_SCHEMA).getField("userId")
-    canonical = F.regexp_extract(payload, _CANONICAL, 1).try_cast("int")
-    return F.when(payload.rlike(_CANONICAL), canonical).when(one_object, parsed)
+    # The captured digits are never empty, so an empty capture means no match.
+    digits = F.regexp_extract(payload, _CANONICAL, 1)
+    return F.when(digits != "", digits.try_cast("int")).when(one_object, parsed)
