@@ -83,14 +83,18 @@ def split_train_test(
 def relevant_items_per_user(ratings: DataFrame, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
     """Per user, the sorted movie ids of its relevant rows (repeats kept).
 
-    The list length grows with the user's ratings; metrics use
-    ``relevant_pairs`` and counts instead of these lists.
+    The rows are first counted per (user, movie), so what is shuffled to a
+    user's group is at most one entry per catalog movie however many rows
+    repeat; the repeats are expanded only in the output list.  The list
+    length grows with the user's ratings; metrics use ``relevant_pairs`` and
+    counts instead of these lists.
     """
+    entries = F.sort_array(F.collect_list(F.struct("movieId", "n_rows")))
+    expanded = F.flatten(F.transform(entries, lambda e: F.array_repeat(e["movieId"], e["n_rows"].cast("int"))))
     return (
-        ratings.where(is_relevant(threshold=threshold))
+        relevant_pairs(ratings, threshold)
         .groupBy("userId")
-        .agg(F.sort_array(F.collect_list("movieId")).alias("true_items"))
-        .withColumn("n_items", F.size("true_items"))
+        .agg(expanded.alias("true_items"), F.sum("n_rows").cast("int").alias("n_items"))
     )
 
 

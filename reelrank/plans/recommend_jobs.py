@@ -60,16 +60,19 @@ def recommend_excluding_rated(model: FactorModel, rating_rows: DataFrame, k: int
     """Top k per user over the items the user has no rating row for.
 
     Each user's rated set is restricted to items that have factors, so it is
-    bounded by the catalog size, which the scorer has already checked for
-    broadcasting; the rated items are masked out inside the scoring task.
+    bounded by the catalog size; the rated items are masked out inside the
+    scoring task.  Pairs are made distinct first (a shuffle spread over user
+    and movie), so even a user with a large share of all ratings sends each
+    of its movies to the per-user list once.
     """
     item_ids = model.item_factors.select(F.col("id").alias("movieId"))
     rated = (
         rating_rows.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
         .select("userId", "movieId")
         .join(item_ids, "movieId", "left_semi")
+        .distinct()
         .groupBy("userId")
-        .agg(F.collect_set("movieId").alias("rated"))
+        .agg(F.collect_list("movieId").alias("rated"))
     )
     users = model.user_factors.join(rated.withColumnRenamed("userId", "id"), "id", "left")
     return topk.TopKScorer(model.item_factors, k).recommend(users, exclude_col="rated")
