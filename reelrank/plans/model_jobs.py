@@ -9,8 +9,9 @@ from reelrank.operators import cleaning, ranking, scoring
 from reelrank.operators.factorization import fit_als, fold_in_users
 from reelrank.operators.frames import combine_rows
 from reelrank.operators.model_checks import validate_model
-from reelrank.operators.topk import TopKScorer, recommend_top_k
+from reelrank.operators.topk import recommend_top_k
 from reelrank.plans.common import ratings, saved_model
+from reelrank.plans.recommend_jobs import recommend_excluding_rated
 from reelrank.settings import DEFAULT_K, scratch_path
 from reelrank.sources.model_store import FactorModel, load_model, save_als_model, save_model
 
@@ -72,13 +73,7 @@ def heldout_ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     model = FactorModel.from_als(fit_als(train))
-    seen = (
-        train.join(model.item_factors.select(F.col("id").alias("movieId")), "movieId", "left_semi")
-        .groupBy("userId")
-        .agg(F.collect_set("movieId").alias("seen"))
-    )
-    users = model.user_factors.join(seen.withColumnRenamed("userId", "id"), "id", "left")
-    lists = TopKScorer(model.item_factors, DEFAULT_K).recommend(users, exclude_col="seen")
+    lists = recommend_excluding_rated(model, train, DEFAULT_K)
     per_user = ranking.user_ranking_metrics(lists, test)
     return ranking.mean_ranking_metrics(per_user, DEFAULT_K).select(
         F.col("n_users").alias("n_users_evaluated"),
