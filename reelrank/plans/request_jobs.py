@@ -85,12 +85,12 @@ def serve_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     popularity list (``rating`` null) for the others."""
     model = saved_model(spark, tables_dir)
     scorer = TopKScorer(model.item_factors)
-    decoded = decoded_requests(spark, tables_dir).where(F.col("userId").isNotNull())
+    decoded = decoded_requests(spark, tables_dir)
     from_model = serving.answer_records(decoded, model.user_factors, scorer).withColumn(
         "source", F.lit("model")
     )
     known = model.user_factors.select(F.col("id").alias("userId"))
-    unknown = decoded.select("partition", "offset", F.col("userId").cast("bigint").alias("userId")).join(
+    unknown = decoded.where(F.col("userId").isNotNull()).select("partition", "offset", F.col("userId").cast("bigint").alias("userId")).join(
         known, "userId", "left_anti"
     )
     # The popularity list has at most k rows, so broadcasting it is bounded.
