@@ -162,6 +162,46 @@ def genre_recommendation_share(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def genre_coverage_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each user's unseen top 10 reaches beyond the genres they rate.
+
+    Per saved user with a list: ``n_listed`` entries, ``n_genred`` entries
+    with at least one listed genre, ``n_new_genre`` entries with a genre the
+    user has no rating row in, their share of the list, and
+    ``n_new_genres`` distinct such genres.  The user's genres come from
+    distinct (user, genre) pairs, partially aggregated before the shuffle,
+    so a user with a large share of all ratings still sends each genre once
+    per task; lists and pairs then meet on (user, genre).
+    """
+    genres = movie_genres(movies(spark, tables_dir))
+    flat = recommend_unseen(spark, tables_dir).select("userId", "movieId")
+    rated_genres = (
+        ratings(spark, tables_dir)
+        .where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+        .select("userId", "movieId")
+        .join(genres, "movieId", "inner")
+        .select("userId", "genre")
+        .distinct()
+        .withColumn("_rated", F.lit(True))
+    )
+    entries = flat.join(genres, "movieId", "left").join(rated_genres, ["userId", "genre"], "left")
+    is_new = F.col("genre").isNotNull() & F.col("_rated").isNull()
+    per_user = entries.groupBy("userId").agg(
+        F.count_distinct("movieId").alias("n_listed"),
+        F.count_distinct(F.when(F.col("genre").isNotNull(), F.col("movieId"))).alias("n_genred"),
+        F.count_distinct(F.when(is_new, F.col("movieId"))).alias("n_new_genre"),
+        F.count_distinct(F.when(is_new, F.col("genre"))).alias("n_new_genres"),
+    )
+    return per_user.select(
+        "userId",
+        F.col("n_listed").cast("int").alias("n_listed"),
+        F.col("n_genred").cast("int").alias("n_genred"),
+        F.col("n_new_genre").cast("int").alias("n_new_genre"),
+        (F.col("n_new_genre") / F.col("n_listed")).alias("new_genre_share"),
+        F.col("n_new_genres").cast("int").alias("n_new_genres"),
+    )
+
+
 def recommendation_messages(nested: DataFrame, score_type: str = "float") -> DataFrame:
     """``key`` (user id text) and JSON ``value`` for each nested list."""
     return nested.select(
@@ -228,6 +268,27 @@ SELECT userId, rank, movieId, rating FROM (
 WHERE rank <= 10
 """
 
+GENRE_COVERAGE_BY_USER_SQL = f"""
+WITH unseen AS ({RECOMMEND_UNSEEN_SQL}),
+g AS (SELECT DISTINCT movieId, genre FROM (
+        SELECT movieId, trim(piece) AS genre
+        FROM (SELECT movieId, unnest(string_split(genres, '|')) AS piece FROM movies WHERE genres IS NOT NULL))
+      WHERE genre <> '' AND genre <> '(no genres listed)'),
+rated AS (SELECT DISTINCT r.userId, g.genre FROM movie_ratings r JOIN g ON g.movieId = r.movieId
+          WHERE r.userId IS NOT NULL),
+e AS (SELECT u.userId, u.movieId, g.genre,
+             g.genre IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM rated x WHERE x.userId = u.userId AND x.genre = g.genre) AS is_new
+      FROM unseen u LEFT JOIN g ON g.movieId = u.movieId)
+SELECT userId,
+       count(DISTINCT movieId)::INT AS n_listed,
+       count(DISTINCT movieId) FILTER (WHERE genre IS NOT NULL)::INT AS n_genred,
+       count(DISTINCT movieId) FILTER (WHERE is_new)::INT AS n_new_genre,
+       count(DISTINCT movieId) FILTER (WHERE is_new) / count(DISTINCT movieId) AS new_genre_share,
+       count(DISTINCT genre) FILTER (WHERE is_new)::INT AS n_new_genres
+FROM e GROUP BY userId
+"""
+
 ITEM_RECOMMENDATION_COUNTS_SQL = f"""
 WITH {rs.TOP10_CTE}
 SELECT i.id AS movieId, count(t.userId) AS n_lists, count(t.userId) FILTER (WHERE t.rank = 1) AS n_top1,
