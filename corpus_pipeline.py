@@ -56,7 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packs the tokens of all documents into sequences of 1024."""
-    return pack_documents(docs, TOKENIZER)
+    return pack_documents(docs, TOKENIZER).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
