@@ -174,8 +174,11 @@ def _copies_first(docs: DataFrame, id_col: str, text_col: str, width: int) -> Da
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "mark"])
 
     profiles = docs.select(id_col, text_col).mapInArrow(profile, f"id {id_type}, n_shingles long, mark binary").checkpoint()
-    firsts = profiles.where("mark is not null").groupBy("mark", "n_shingles").agg(F.min("id").alias("first"))
-    return profiles.join(firsts, ["mark", "n_shingles"], "left").select("id", "n_shingles", "first").checkpoint()
+    same = profiles.where("mark is not null").groupBy("mark", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    # Stored before the join, so that a set with very many copies can be split over tasks.
+    copied = broadcast_if_bounded(same.where("n > 1").drop("n").checkpoint(), 64, MAX_BROADCAST_BYTES)
+    first = F.when(F.col("mark").isNotNull(), F.coalesce("first", "id")).alias("first")
+    return profiles.join(copied, ["mark", "n_shingles"], "left").select("id", "n_shingles", first).checkpoint()
 
 
 def link_similar(
