@@ -7,13 +7,15 @@ comparing all pairs:
 1.  Documents with the same set are one class, and only its first goes on.
 2.  Each set is cut by hash ranges into slightly more groups than a linked
     pair can have differences.  So a linked pair agrees in at least one whole
-    group, and documents that share such a group form a family.
-3.  Within a family, the sizes of a fixed number of hash groups are a point
-    for each document.  An R-tree over the points bounds the overlap of two
-    sets by the sum of their coordinates' minima, and what survives the bound
-    is verified on the sets themselves.
-
-Large families are split into tiles that are compared in parallel.
+    group, and documents only have to be compared where they share one.
+3.  There, the sizes of a fixed number of hash groups are a point for each
+    document.  An R-tree over the points bounds the overlap of two sets by the
+    sum of their coordinates' minima.
+4.  Documents connected by pairs that survive the bound form a family, and
+    within it the pairs are verified on the sets themselves.
+
+Where very many documents meet, they are split into tiles that are compared
+in parallel.
 """
 
 from __future__ import annotations
@@ -32,9 +34,9 @@ from reelrank.llm.components import connected_components
 from reelrank.operators.frames import broadcast_if_bounded
 
 # Coordinates of a point, and children of an R-tree node.
-DIMENSIONS = 64
+DIMENSIONS = 128
 FANOUT = 16
-# Documents of a family that one task compares with as many others.
+# Documents that are compared with as many others at a time.
 TILE_ROWS = 1_000
 # Sizes of sets that are cut in the same way: each limit is this many times the last.
 CLASS_RATIO = 1.4
@@ -129,13 +131,22 @@ class CountTree:
         return self.order[nodes]
 
 
-def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def count_groups(shingles: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its shingles fall in each of ``DIMENSIONS`` groups."""
+    return np.bincount((shingles & np.uint64(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS).astype(np.uint32)
+
+
+def linked_pairs(
+    counts: np.ndarray, sets: list[np.ndarray] | None, left: np.ndarray, right: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
     """Links that connect what is connected between ``left`` and ``right``.
 
-    Both are positions in ``sets``.  Pairs that earlier links connect already
-    are not verified again.
+    Both are row numbers of ``counts`` and ``sets``.  Pairs that earlier links
+    connect already are passed over.  Without ``sets``, all pairs that survive
+    the bound count as links.
     """
-    root = list(range(len(sets)))
+    sizes = counts.sum(axis=1, dtype=np.int64)
+    root = {int(i): int(i) for i in (*left, *right)}
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -143,42 +154,106 @@ def linked_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, pe
             i = root[i]
         return i
 
-    sizes = np.array([len(s) for s in sets], np.int64)
-    counts = np.stack([np.bincount((s & np.uint64(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS) for s in sets])
+    def linked(a: int, b: int) -> bool:
+        small, large = (sets[a], sets[b]) if sizes[a] <= sizes[b] else (sets[b], sets[a])
+        at = np.searchsorted(large, small)
+        shared = int((large[np.minimum(at, len(large) - 1)] == small).sum())
+        return 100 * shared >= percent * (len(small) + len(large) - shared)
+
     tree, links = CountTree(counts[right], sizes[right]), []
     within = np.array_equal(left, right)
-    for a in left:
+    for a in left.tolist():
         near = right[tree.partners(counts[a], int(sizes[a]), percent)]
-        for b in near[near > a] if within else near:
-            ra, rb = find(int(a)), find(int(b))
-            if ra == rb:
-                continue
-            small, large = (a, b) if sizes[a] <= sizes[b] else (b, a)
-            at = np.searchsorted(sets[large], sets[small])
-            shared = int((sets[large][np.minimum(at, sizes[large] - 1)] == sets[small]).sum())
-            if 100 * shared >= percent * (sizes[a] + sizes[b] - shared):
+        for b in (near[near > a] if within else near).tolist():
+            ra, rb = find(a), find(b)
+            if ra != rb and (sets is None or linked(a, b)):
                 root[max(ra, rb)] = min(ra, rb)
-                links.append((int(a), int(b)))
+                links.append((a, b))
     return links
 
 
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of whole cells, and where each cell begins and the last one ends."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        cell = [table[c].to_numpy() for c in ("meeting", "first", "second")]
+        starts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in cell], axis=0)) + 1
+        held = table
+        if len(starts):
+            yield table.slice(0, starts[-1]), np.concatenate([[0], starts])
+            held = table.slice(starts[-1])
+    if held is not None:
+        yield held, np.array([0, held.num_rows])
+
+
+def link_within(members: DataFrame, percent: int, verify: bool) -> DataFrame:
+    """Links ``a``, ``b`` among the members of each meeting.
+
+    ``members`` has ``meeting``, ``id`` and ``content``: sets of shingles to
+    verify, or else just their points.  Meetings of over ``TILE_ROWS`` members
+    are dealt into parts, and a cell compares one part with another.
+    """
+    id_type = members.schema["id"].dataType.simpleString()
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_cells(batches):
+            contents = [c.as_py() for c in table["content"]]
+            sets = [np.frombuffer(c, np.uint64) for c in contents] if verify else None
+            counts = np.stack([count_groups(s) for s in sets] if verify else [np.frombuffer(c, np.uint32) for c in contents])
+            first, second, part = (table[c].to_numpy() for c in ("first", "second", "part"))
+            pairs = []
+            alone = bounds[:-1][np.diff(bounds) == 2]  # two members, as in most meetings
+            if not verify and len(alone):
+                sizes = counts.sum(axis=1, dtype=np.int64)
+                overlap = np.minimum(counts[alone], counts[alone + 1]).sum(axis=1, dtype=np.int64)
+                enough = (100 + percent) * overlap >= percent * (sizes[alone] + sizes[alone + 1])
+                pairs += [(i, i + 1) for i in alone[enough].tolist()]
+            for start, end in zip(bounds, bounds[1:]):
+                if end - start > 2 or (verify and end - start == 2):
+                    rows = np.arange(start, end)
+                    left, right = rows[part[rows] == first[rows]], rows[part[rows] == second[rows]]
+                    if len(left) and len(right):
+                        pairs += linked_pairs(counts, sets, left, right, percent)
+            if pairs:
+                a, b = (table["id"].take(pa.array(side)).combine_chunks() for side in zip(*pairs))
+                yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
+
+    sizes = members.groupBy("meeting").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+    placed = members.join(sizes, "meeting").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    # A member meets each part in one cell.
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "meeting", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", "id", "content"
+    )
+    cell = ["meeting", "first", "second"]
+    return cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(link, f"a {id_type}, b {id_type}")
+
+
 def _copies_first(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """``id``, ``n_shingles`` and ``first``, the smallest id with the same set (null for empty sets)."""
+    """``id``, ``n_shingles``, the set's ``point``, and ``first``: the smallest id with the same set.
+
+    Empty sets have no ``first``.
+    """
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, width) for t in raw_texts(batch.column(1))]
             marks = [np.array([_mix(s, 1).sum(), _mix(s, 2).sum()], np.uint64).tobytes() if len(s) else None for s in sets]
-            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "mark"])
+            points = pa.array([count_groups(s).tobytes() for s in sets], pa.binary())
+            columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.binary()), points]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "mark", "point"])
 
-    profiles = docs.select(id_col, text_col).mapInArrow(profile, f"id {id_type}, n_shingles long, mark binary").checkpoint()
+    ddl = f"id {id_type}, n_shingles long, mark binary, point binary"
+    profiles = docs.select(id_col, text_col).mapInArrow(profile, ddl).checkpoint()
     same = profiles.where("mark is not null").groupBy("mark", "n_shingles").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     # Stored before the join, so that a set with very many copies can be split over tasks.
     copied = broadcast_if_bounded(same.where("n > 1").drop("n").checkpoint(), 64, MAX_BROADCAST_BYTES)
     first = F.when(F.col("mark").isNotNull(), F.coalesce("first", "id")).alias("first")
-    return profiles.join(copied, ["mark", "n_shingles"], "left").select("id", "n_shingles", first).checkpoint()
+    return profiles.join(copied, ["mark", "n_shingles"], "left").select("id", "n_shingles", "point", first).checkpoint()
 
 
 def link_similar(
@@ -209,36 +284,25 @@ def link_similar(
     # Copies of an earlier set take no part; usually they are few enough to send everywhere.
     copies = broadcast_if_bounded(profiles.where("first is null or id > first").select("id"), 16, MAX_BROADCAST_BYTES)
     groups = texts.join(copies, "id", "left_anti").mapInArrow(keys, f"id {id_type}, key long")
-    same_group = Window.partitionBy("key").orderBy("id")
-    meetings = groups.select("id", F.first("id").over(same_group).alias("other")).where("id != other").distinct()
-    families = connected_components(meetings.select(F.col("id").alias("a"), F.col("other").alias("b")))
-
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
-    placed = families.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    members = texts.join(broadcast_if_bounded(placed.withColumnRenamed("node", "id"), 64, MAX_BROADCAST_BYTES), "id")
+    same_key = Window.partitionBy("key").orderBy("id")
+    neighbours = groups.select("key", "id", F.lag("id").over(same_key).alias("before"), F.lead("id").over(same_key).alias("after"))
+    shared = neighbours.where("before is not null or after is not null").select("key", "id").checkpoint()
+    # Similar texts share many groups; one meeting of the same documents is enough.
+    attendance = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.sum(F.shiftright(F.xxhash64("id"), 20)).alias("who"))
+    meetings = attendance.groupBy("n", "least", "who").agg(F.min("key").alias("key")).select("key").checkpoint()
+    members = shared.join(broadcast_if_bounded(meetings, 16, MAX_BROADCAST_BYTES), "key")
+    points = members.join(profiles.select("id", "point"), "id").select(F.col("key").alias("meeting"), "id", F.col("point").alias("content"))
+    families = connected_components(link_within(points, percent, verify=False))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t, width).tobytes() for t in raw_texts(batch.column(1))]
-            columns = [batch.column(0), pa.array(sets, pa.binary()), *batch.columns[2:]]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "shingles", "family", "parts", "part"])
-
-    def links(table: pa.Table) -> pa.Table:
-        first, second, part = (table[c].to_numpy() for c in ("first", "second", "part"))
-        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
-        pairs = linked_pairs(sets, np.flatnonzero(part == first), np.flatnonzero(part == second), percent)
-        a, b = (table["id"].take(pa.array([p[i] for p in pairs], pa.int64())) for i in (0, 1))
-        return pa.table({"a": a, "b": b})
-
-    with_sets = members.select("id", "text", "component", "parts", "part").mapInArrow(
-        sets_of, f"id {id_type}, shingles binary, family {id_type}, parts int, part int"
-    )
-    # A document meets each part of its family in one tile.
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tiles = with_sets.withColumn("other", other).select(
-        "id", "shingles", "family", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")
-    )
-    found = tiles.groupBy("family", "first", "second").applyInArrow(links, f"a {id_type}, b {id_type}")
+            sets = [shingle_set(t, width).tobytes() for t in raw_texts(batch.column(2))]
+            columns = [*batch.columns[:2], pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["meeting", "id", "content"])
+
+    relatives = broadcast_if_bounded(families.select(F.col("node").alias("id"), "component"), 32, MAX_BROADCAST_BYTES)
+    sets = texts.join(relatives, "id").select("component", "id", "text")
+    found = link_within(sets.mapInArrow(sets_of, f"meeting {id_type}, id {id_type}, content binary"), percent, verify=True)
     linked = connected_components(found).select(F.col("node").alias("first"), F.col("component").alias("linked"))
     component = F.coalesce("linked", "first", "id").alias("component_id")
     return profiles.join(linked, "first", "left").select("id", "n_shingles", component)
