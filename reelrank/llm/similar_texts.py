@@ -33,11 +33,14 @@ from reelrank.llm.arrow_text import raw_texts
 from reelrank.llm.components import connected_components
 from reelrank.operators.frames import broadcast_if_bounded
 
-# Coordinates of a point, and children of an R-tree node.
-DIMENSIONS = 128
+# Coordinates of a point.  Large sets need more, or chance fills all groups alike.
+DIMENSIONS, MANY_DIMENSIONS = 128, 1024
+LARGE_SET = 1_500
+# Children of an R-tree node.
 FANOUT = 16
-# Documents that are compared with as many others at a time.
+# Documents that are compared with as many others at a time, and their bytes.
 TILE_ROWS = 1_000
+TILE_BYTES = 16 * 1024 * 1024
 # Sizes of sets that are cut in the same way: each limit is this many times the last.
 CLASS_RATIO = 1.4
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -132,21 +135,30 @@ class CountTree:
 
 
 def count_groups(shingles: np.ndarray) -> np.ndarray:
-    """The point of a set: how many of its shingles fall in each of ``DIMENSIONS`` groups."""
-    return np.bincount((shingles & np.uint64(DIMENSIONS - 1)).astype(np.int64), minlength=DIMENSIONS).astype(np.uint32)
+    """The point of a set: how many of its shingles fall in each of a number of groups."""
+    dimensions = MANY_DIMENSIONS if len(shingles) > LARGE_SET else DIMENSIONS
+    return np.bincount((shingles & np.uint64(dimensions - 1)).astype(np.int64), minlength=dimensions).astype(np.uint16)
+
+
+def comparable(points: list[np.ndarray]) -> np.ndarray:
+    """Points as one matrix, with as many coordinates as all of them have."""
+    if all(len(p) == MANY_DIMENSIONS for p in points):
+        return np.stack(points).astype(np.int32)
+    return np.stack([p.reshape(-1, DIMENSIONS).sum(axis=0, dtype=np.int32) for p in points])
 
 
 def linked_pairs(
-    counts: np.ndarray, sets: list[np.ndarray] | None, left: np.ndarray, right: np.ndarray, percent: int
+    points: list[np.ndarray], sets: list[np.ndarray] | None, left: np.ndarray, right: np.ndarray, percent: int
 ) -> list[tuple[int, int]]:
     """Links that connect what is connected between ``left`` and ``right``.
 
-    Both are row numbers of ``counts`` and ``sets``.  Pairs that earlier links
+    Both are positions in ``points`` and ``sets``.  Pairs that earlier links
     connect already are passed over.  Without ``sets``, all pairs that survive
     the bound count as links.
     """
+    counts = comparable(points)
     sizes = counts.sum(axis=1, dtype=np.int64)
-    root = {int(i): int(i) for i in (*left, *right)}
+    root = list(range(len(points)))
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -201,28 +213,32 @@ def link_within(members: DataFrame, percent: int, verify: bool) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in _whole_cells(batches):
-            contents = [c.as_py() for c in table["content"]]
+            contents = table["content"].to_pylist()
             sets = [np.frombuffer(c, np.uint64) for c in contents] if verify else None
-            counts = np.stack([count_groups(s) for s in sets] if verify else [np.frombuffer(c, np.uint32) for c in contents])
+            points = [count_groups(s) for s in sets] if verify else [np.frombuffer(c, np.uint16) for c in contents]
             first, second, part = (table[c].to_numpy() for c in ("first", "second", "part"))
-            pairs = []
-            alone = bounds[:-1][np.diff(bounds) == 2]  # two members, as in most meetings
-            if not verify and len(alone):
-                sizes = counts.sum(axis=1, dtype=np.int64)
-                overlap = np.minimum(counts[alone], counts[alone + 1]).sum(axis=1, dtype=np.int64)
-                enough = (100 + percent) * overlap >= percent * (sizes[alone] + sizes[alone + 1])
-                pairs += [(i, i + 1) for i in alone[enough].tolist()]
-            for start, end in zip(bounds, bounds[1:]):
-                if end - start > 2 or (verify and end - start == 2):
-                    rows = np.arange(start, end)
-                    left, right = rows[part[rows] == first[rows]], rows[part[rows] == second[rows]]
-                    if len(left) and len(right):
-                        pairs += linked_pairs(counts, sets, left, right, percent)
+            pairs, done = [], set()
+            if not verify:  # most meetings are of two, and those are bounded in one go
+                couples = [i for i in bounds[:-1][np.diff(bounds) == 2].tolist() if len(points[i]) + len(points[i + 1]) < 2 * MANY_DIMENSIONS]
+                done.update(couples)
+                blank = [np.zeros(DIMENSIONS, np.uint16)]
+                a, b = (comparable([points[i + side] for i in couples] + blank)[:-1] for side in (0, 1))
+                overlap = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+                enough = (100 + percent) * overlap >= percent * (a.sum(axis=1) + b.sum(axis=1))
+                pairs += [(i, i + 1) for i, e in zip(couples, enough) if e]
+            for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+                if start in done or end - start < 2:
+                    continue
+                left, right = (np.flatnonzero(part[start:end] == side[start:end]) for side in (first, second))
+                if len(left) and len(right):
+                    own = sets[start:end] if verify else None
+                    pairs += [(start + a, start + b) for a, b in linked_pairs(points[start:end], own, left, right, percent)]
             if pairs:
                 a, b = (table["id"].take(pa.array(side)).combine_chunks() for side in zip(*pairs))
                 yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
 
-    sizes = members.groupBy("meeting").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("parts"))
+    parts = F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum(F.octet_length("content")) / TILE_BYTES))
+    sizes = members.groupBy("meeting").agg(parts.cast("int").alias("parts"))
     placed = members.join(sizes, "meeting").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     # A member meets each part in one cell.
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
@@ -302,7 +318,8 @@ def link_similar(
 
     relatives = broadcast_if_bounded(families.select(F.col("node").alias("id"), "component"), 32, MAX_BROADCAST_BYTES)
     sets = texts.join(relatives, "id").select("component", "id", "text")
-    found = link_within(sets.mapInArrow(sets_of, f"meeting {id_type}, id {id_type}, content binary"), percent, verify=True)
+    verifiable = sets.mapInArrow(sets_of, f"meeting {id_type}, id {id_type}, content binary").checkpoint()
+    found = link_within(verifiable, percent, verify=True)
     linked = connected_components(found).select(F.col("node").alias("first"), F.col("component").alias("linked"))
     component = F.coalesce("linked", "first", "id").alias("component_id")
     return profiles.join(linked, "first", "left").select("id", "n_shingles", component)
