@@ -25,7 +25,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` without the ids of ``unwanted``; rows without an id stay."""
-    return docs.join(broadcast_if_bounded(unwanted.select("doc_id").distinct(), 16, MAX_BROADCAST_BYTES), "doc_id", "left_anti")
+    ids = unwanted.select("doc_id").distinct().checkpoint()  # found once, then counted and joined
+    return docs.join(broadcast_if_bounded(ids, 16, MAX_BROADCAST_BYTES), "doc_id", "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
