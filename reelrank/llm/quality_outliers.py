@@ -128,7 +128,8 @@ def fit_usual(points: DataFrame, least_spread: tuple[float, ...] = LEAST_SPREAD,
     for _ in range(steps):
         model = model.checkpoint()
         placed = points.join(model, "group").select("group", "vector", distance.alias("distance"))
-        limits = placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
+        # Stored before the join, so that a very large group can be split over tasks.
+        limits = placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit")).checkpoint()
         moments = (
             placed.join(limits, "group")
             .where("distance <= limit")
