@@ -29,12 +29,15 @@ def decoded_user_id(value: str | Column = "value") -> Column:
     exactly ``userId`` holds an integer literal in 32-bit range.  Strings,
     decimals, exponents, JSON null, arrays, nested ids, truncated or
     non-JSON text and out-of-range integers all give null, as do null and
-    empty values.  Spark's JSON reader applies those rules itself; the
-    braces check rejects trailing text after the object.
+    empty values.  Spark's JSON reader applies those rules itself, but stops
+    after the first object.  So the text must also be the only element of an
+    array, and the value of a field with another field after it.
     """
     payload = request_payload(value)
     trimmed = F.trim(payload, F.lit(_JSON_SPACE))
-    one_object = trimmed.startswith("{") & trimmed.endswith("}")
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit(',"end":1}')), "p string, end int")
+    one_object = trimmed.startswith("{") & trimmed.endswith("}") & (F.size(elements) == 1) & wrapped["end"].isNotNull()
     parsed = F.from_json(payload, REQUEST_BODY_SCHEMA).getField("userId")
     # The captured digits are never empty, so an empty capture means no match.
     digits = F.regexp_extract(payload, _CANONICAL, 1)

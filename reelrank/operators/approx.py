@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.topk import USER_CHUNK, _flat_schema, _matrix
+from reelrank.operators.topk import USER_CHUNK, TopKScorer, _flat_schema, _matrix
 from reelrank.settings import DEFAULT_K, MAX_BROADCAST_BYTES, SPLIT_SEED
 
 
@@ -115,7 +115,7 @@ def approx_top_k(
     if n_items == 0:
         return spark.createDataFrame([], _flat_schema("userId", "movieId"))
     if n_items * (4 * rank + 16) > max_broadcast_bytes:
-        raise ValueError("item matrix exceeds the broadcast bound; use the sharded exact scorer")
+        return TopKScorer(items, k, max_broadcast_bytes=max_broadcast_bytes).recommend(user_factors)
     n_clusters = n_clusters or max(1, int(round(4 * math.sqrt(n_items))))
     n_clusters = min(n_clusters, n_items)
     n_probe = max(1, int(math.ceil(first_probe_fraction * n_clusters)))

@@ -47,14 +47,14 @@ def user_ranking_metrics(
     lists = top_k.where(F.col("rank") <= k).select("userId", "rank", "movieId")
     pairs = relevant_pairs(ratings, threshold)
     n_relevant = pairs.groupBy("userId").agg(F.sum("n_rows").alias("n_relevant"))
+    # The lists are read once: scoring them costs more than all the rest.
     hits = (
-        lists.join(pairs.select("userId", "movieId"), ["userId", "movieId"], "left_semi")
+        lists.join(pairs.select("userId", "movieId", F.lit(True).alias("hit")), ["userId", "movieId"], "left")
         .groupBy("userId")
-        .agg(F.count(F.lit(1)).cast("int").alias("n_hits"), F.sum(_gain(F.col("rank"))).alias("dcg"))
+        .agg(F.count("hit").cast("int").alias("n_hits"), F.sum(F.when(F.col("hit"), _gain(F.col("rank")))).alias("dcg"))
     )
-    listed_users = lists.where(F.col("rank") == 1).select("userId")
-    evaluated = listed_users.join(n_relevant, "userId", "inner").join(hits, "userId", "left")
-    n_hits = F.coalesce(F.col("n_hits"), F.lit(0))
+    evaluated = hits.join(n_relevant, "userId", "inner")
+    n_hits = F.col("n_hits")
     idcg = ideal_dcg("n_relevant", k)
     return evaluated.select(
         "userId",

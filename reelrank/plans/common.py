@@ -14,11 +14,11 @@ from reelrank.functions.requests import decoded_user_id
 from reelrank.settings import ALS_RANK
 from reelrank.sources.model_store import FactorModel
 from reelrank.sources.requests import read_request_table
-from reelrank.sources.tables import read_table, spread, table_path
+from reelrank.sources.tables import read_table, table_path
 
 
 def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp"))
+    return read_table(spark, tables_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp")
 
 
 def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def saved_model(spark: SparkSession, tables_dir: str, rank: int = ALS_RANK) -> F
 def decoded_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``partition, offset, timestamp, userId`` for every request record
     (``userId`` null when the payload is not a valid request)."""
-    records = spread(requests(spark, tables_dir).select("partition", "offset", "timestamp", "value"))
+    records = requests(spark, tables_dir)
     return records.select("partition", "offset", "timestamp", decoded_user_id("value").alias("userId"))
 
 

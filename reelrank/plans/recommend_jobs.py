@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.responses import response_value
 from reelrank.operators import ranking, topk
 from reelrank.operators.approx import approx_top_k
 from reelrank.operators.catalog import movie_genres
-from reelrank.operators.frames import attach_totals, combine_rows
+from reelrank.operators.frames import attach_totals
 from reelrank.plans import reference_sql as rs
 from reelrank.plans.common import decoded_requests, links, movies, ratings, saved_model
 from reelrank.schemas import FLAT_RECS_SCHEMA
@@ -131,9 +131,10 @@ def enrich_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = saved_top_k(spark, tables_dir)
     catalog = movies(spark, tables_dir).select("movieId", "title", "genres")
     ext = links(spark, tables_dir).select("movieId", "imdbId", "tmdbId")
+    # The catalog is put together first: one join of the lists can be split where many name the same movie.
+    described = catalog.join(ext, "movieId", "full")
     return (
-        flat.join(catalog, "movieId", "left")
-        .join(ext, "movieId", "left")
+        flat.join(described, "movieId", "left")
         .select("userId", "rank", "movieId", "rating", "title", "genres", "imdbId", "tmdbId")
     )
 
@@ -144,17 +145,18 @@ def genre_recommendation_share(spark: SparkSession, tables_dir: str) -> DataFram
     genres = movie_genres(movies(spark, tables_dir))
     genred = genres.select("movieId").distinct()
     catalog_counts = genres.groupBy("genre").agg(F.count(F.lit(1)).alias("n_catalog"))
-    rec_counts = flat.join(genres, "movieId", "inner").groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_recommended")
+    # An entry counts once for each of its genres, and once in all: with the first of them.
+    firsts = genres.groupBy("movieId").agg(F.min("genre").alias("first_genre"))
+    rec_counts = flat.join(genres.join(firsts, "movieId"), "movieId", "inner").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n_recommended"), F.count_if(F.col("genre") == F.col("first_genre")).alias("n_first")
     )
-    totals = combine_rows(
-        flat.join(genred, "movieId", "left_semi").agg(F.count(F.lit(1)).alias("n_entries")),
-        genred.agg(F.count(F.lit(1)).alias("n_genred")),
+    all_genres = Window.partitionBy(F.lit(1))  # a row per genre
+    joined = (
+        catalog_counts.join(rec_counts, "genre", "left")
+        .withColumn("n_recommended", F.coalesce("n_recommended", F.lit(0)).cast("bigint"))
+        .withColumn("n_entries", F.coalesce(F.sum("n_first").over(all_genres), F.lit(0)))
     )
-    joined = catalog_counts.join(rec_counts, "genre", "left").withColumn(
-        "n_recommended", F.coalesce("n_recommended", F.lit(0)).cast("bigint")
-    )
-    return attach_totals(joined, totals).select(
+    return attach_totals(joined, genred.agg(F.count(F.lit(1)).alias("n_genred"))).select(
         "genre",
         "n_recommended",
         F.when(F.col("n_entries") > 0, F.col("n_recommended") / F.col("n_entries")).alias("rec_share"),

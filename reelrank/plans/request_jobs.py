@@ -61,14 +61,13 @@ def unknown_request_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         decoded_requests(spark, tables_dir)
         .where(F.col("userId").isNotNull())
-        .select(F.col("userId").cast("bigint").alias("userId"), "timestamp")
-        .join(known, "userId", "left_anti")
-        .groupBy("userId")
+        .groupBy(F.col("userId").cast("bigint").alias("userId"))
         .agg(
             F.count(F.lit(1)).alias("n_requests"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )
+        .join(known, "userId", "left_anti")  # one row per user, however often it asks
     )
 
 

@@ -9,27 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from table_folders import data_root
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-TABLES = [
-    "movie_ratings",
-    "movies",
-    "movie_links",
-    "movie_tags",
-    "user_requests",
-    "saved_user_factors",
-    "saved_item_factors",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
 
 
 @pytest.fixture(scope="session")
@@ -65,13 +49,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project's tables registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from reelrank.operators import cleaning
 from reelrank.operators.approx import approx_top_k, probe_clusters
 from reelrank.operators.request_log import late_records, retried_records

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from reelrank.plans import catalog_jobs, model_jobs, recommend_jobs, request_jobs
 from reelrank.plans.common import ratings, saved_model, tags
 from reelrank.operators.topk import recommend_top_k

@@ -34,6 +34,10 @@ PAYLOADS = [
     (b'{"user":{"id":5}}', None),
     (b'{"userId":5', None),
     (b'{"userId":5} trailing', None),
+    (b'{"userId":5}}', None),
+    (b'{"userId":5} {"userId":6}', None),
+    (b'{"userId":5},{}', None),
+    (b'{"userId":5}],[{}', None),
     (b"\xff\xfe\x00{\x00u", None),
     (b"", None),
     (None, None),

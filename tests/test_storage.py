@@ -9,10 +9,11 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from reelrank.operators.model_checks import InvalidModelError, assert_servable, validate_model
 from reelrank.plans.common import saved_model
 from reelrank.schemas import FLAT_RECS_SCHEMA
+from reelrank.sources.committed import read_committed, write_attempt
 from reelrank.sources.messages import read_keyed_messages, write_keyed_messages
 from reelrank.sources.model_store import FactorModel, load_model, save_model
 from reelrank.sources.ratings_csv import scan_ratings_csv
@@ -106,3 +107,11 @@ def test_invalid_model_is_refused(spark):
     good = FactorModel(users.where(F.col("id") == 4).withColumn("features", F.array_repeat(F.lit(0.1).cast("float"), 16)),
                        items.where(F.col("id") == 10), 16)
     assert_servable(good)
+
+
+def test_a_later_version_wins_whatever_the_clock_says(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "table")
+    write_attempt(spark.range(3), root)
+    monkeypatch.setattr("time.time", lambda: 1.0)
+    write_attempt(spark.range(5), root)
+    assert read_committed(spark, root, spark.range(1).schema).count() == 5

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_folders import data_root
 from reelrank.plans import request_jobs
 from reelrank.plans.common import requests, saved_model
 from reelrank.sources.requests import read_request_stream
