@@ -12,7 +12,9 @@ from reelrank.operators import ranking, scoring, topk
 from reelrank.operators.frames import combine_rows
 from reelrank.plans import reference_sql as rs
 from reelrank.plans.common import ratings, requests, saved_model
+from reelrank.plans.recommend_jobs import recommend_excluding_rated
 from reelrank.settings import DEFAULT_K
+from reelrank.sources.tables import read_table
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,6 +121,24 @@ def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def held_out_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranking metrics of the saved model on ratings that came after its training.
+
+    Movies that a user had rated before neither compete for the user's list
+    nor count as relevant.  One row: evaluated users and mean metrics.
+    """
+    before = ratings(spark, tables_dir)
+    known = before.select("userId", "movieId").distinct()
+    later = read_table(spark, tables_dir, "later_ratings").where("userId is not null and movieId is not null")
+    lists = recommend_excluding_rated(saved_model(spark, tables_dir), before, DEFAULT_K)
+    per_user = ranking.user_ranking_metrics(lists, later.join(known, ["userId", "movieId"], "left_anti"))
+    return ranking.mean_ranking_metrics(per_user, DEFAULT_K).select(
+        F.col("n_users").alias("n_users_evaluated"),
+        F.col("mean_precision_at_10").alias("precision_at_10"),
+        F.col("mean_ndcg_at_10").alias("ndcg_at_10"),
+    )
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs above
 # return; the test suite compares each job with its statement.
 

@@ -27,19 +27,29 @@ def fit_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Clean, split 80/20, fit on the training side, save, then evaluate.
+    """``train_and_report`` on the ratings table, without the counts of trained ids."""
+    report = train_and_report(ratings(spark, tables_dir), model_path or scratch_path(spark, "als-model"))
+    return report.drop("n_users", "n_movies")
+
+
+def train_and_report(raw: DataFrame, model_path: str) -> DataFrame:
+    """Clean any ratings, split 80/20, fit on the training side, save, then evaluate.
+
+    ``raw`` has ``userId``, ``movieId``, ``rating`` and ``timestamp``, for
+    example as scanned from a CSV file.
 
     The model is saved before evaluation (replacing any model at the path),
     so a failed evaluation never loses it.  RMSE is over test rows the model
     can score; ranking metrics compare each trained user's top 10 with the
     relevant pairs of all rows.  Returns one report row.
     """
-    raw = ratings(spark, tables_dir)
+    types = {"userId": "bigint", "movieId": "bigint", "rating": "float", "timestamp": "bigint"}
+    raw = raw.select(*[F.col(name).cast(kind).alias(name) for name, kind in types.items()])
     split = cleaning.split_train_test(raw)
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     als = fit_als(train)
-    save_als_model(als, model_path or scratch_path(spark, "als-model"))
+    save_als_model(als, model_path)
     model = FactorModel.from_als(als)
     counts = combine_rows(
         cleaning.cleaning_counts(raw).select("n_read", (F.col("n_read") - F.col("n_kept")).alias("n_dropped")),
@@ -47,6 +57,8 @@ def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str |
             F.count_if(F.col("side") == "train").alias("n_train"),
             F.count_if(F.col("side") == "test").alias("n_test"),
         ),
+        model.user_factors.agg(F.count("*").alias("n_trained_users")),
+        model.item_factors.agg(F.count("*").alias("n_movies")),
     )
     error = scoring.rmse(scoring.scored_usable(test, model))
     lists = recommend_top_k(model.user_factors, model.item_factors, DEFAULT_K)
@@ -56,6 +68,8 @@ def train_evaluate_save(spark: SparkSession, tables_dir: str, model_path: str |
         F.col("n_dropped").cast("bigint").alias("n_dropped"),
         F.col("n_train").cast("bigint").alias("n_train"),
         F.col("n_test").cast("bigint").alias("n_test"),
+        F.col("n_trained_users").alias("n_users"),
+        "n_movies",
         F.col("n_scored").cast("bigint").alias("n_scored"),
         "rmse",
         F.col("n_users").cast("bigint").alias("n_users_evaluated"),

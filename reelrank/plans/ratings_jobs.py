@@ -11,16 +11,21 @@ from reelrank.operators.catalog import movie_genres
 from reelrank.operators.frames import attach_totals
 from reelrank.operators.popularity import popular_movies
 from reelrank.plans.common import movies, ratings
-from reelrank.settings import DEFAULT_K
+from reelrank.settings import DEFAULT_K, scratch_path
 
 # Epoch-second bounds of the years counted per year (1995 through 2029).
 YEAR_TS_MIN = 788918400
 YEAR_TS_MAX = 1893455999
 
 
-def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The usable rating rows, unchanged and with repeats (see
-    ``clean_ratings_report`` for the dropped-row counts)."""
+def clean_ratings(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """The usable rating rows, unchanged and with repeats.
+
+    ``clean_ratings_report`` is written to ``report_path``, by default in the
+    shared checkpoint folder.
+    """
+    report = clean_ratings_report(spark, tables_dir)
+    report.write.parquet(report_path or scratch_path(spark, "clean-ratings-report"))
     return cleaning.usable_ratings(ratings(spark, tables_dir))
 
 

@@ -83,6 +83,27 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_top_k(model.user_factors, model.item_factors, DEFAULT_K)
 
 
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten movies most like each movie, by the angle between their factors.
+
+    Factors are scaled to length 1, so that the top-k scorer's dot product is
+    the cosine.  Movies whose factors are all 0 have no direction and are left out.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    directions = (
+        saved_model(spark, tables_dir)
+        .item_factors.withColumn("length", length)
+        .where("length > 0")
+        .select("id", F.transform("features", lambda x: (x / F.col("length")).cast("float")).alias("features"))
+    )
+    alike = topk.TopKScorer(directions, DEFAULT_K).recommend(
+        directions.withColumn("itself", F.array("id")), exclude_col="itself", item_col="similarMovieId"
+    )
+    return alike.select(
+        F.col("userId").alias("movieId"), "rank", "similarMovieId", F.col("rating").cast("double").alias("similarity")
+    )
+
+
 def item_recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved movie: lists containing it, first places and mean rank."""
     model = saved_model(spark, tables_dir)
