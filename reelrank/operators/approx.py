@@ -3,14 +3,14 @@
 Items are clustered with MLlib k-means.  For a user u and a cluster with
 centroid c and radius r (largest distance of a member from c), every member
 v satisfies u.v <= u.c + |u| r: an upper bound on what the cluster can
-offer.  Each user probes clusters in decreasing bound order, a few at a
-time, and stops as soon as its k-th best score so far is at least the bound
-of the best cluster not yet probed.  No unprobed movie can then beat the
-list, so the result equals the exact top k while only the probed clusters'
-members are scored (on the test catalogs about a tenth of all pairs).
-
-Clustering and radii are Spark jobs; the centroids and the cluster-ordered
-item matrix are broadcast after the same size check as the exact scorer.
+offer.  Users first meet the clusters with the highest bounds.  The k-th best
+score found there is a floor, and a second round sends each user only to
+those other clusters whose bound reaches it.  No movie left out can then beat
+the list, so the result equals the exact top k.
+
+Items stay distributed by cluster, and each cell of one cluster's items and
+one block of the users that need them is a task's work.  Only the centroids,
+radii and sizes of the clusters are sent to every task.
 """
 
 from __future__ import annotations
@@ -21,74 +21,111 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.topk import USER_CHUNK, TopKScorer, _flat_schema, _matrix
-from reelrank.settings import DEFAULT_K, MAX_BROADCAST_BYTES, SPLIT_SEED
-
-
-def _merge(best_s, best_i, cand_s, cand_i, k):
-    s = np.concatenate([best_s, cand_s], axis=1)
-    i = np.concatenate([best_i, cand_i], axis=1)
-    if s.shape[1] > k:
-        keep = np.argpartition(-s, k - 1, axis=1)[:, :k]
-        s = np.take_along_axis(s, keep, axis=1)
-        i = np.take_along_axis(i, keep, axis=1)
-    return s, i
-
-
-def probe_clusters(
-    users: np.ndarray,
-    items: np.ndarray,
-    item_ids: np.ndarray,
-    offsets: np.ndarray,
-    centroids: np.ndarray,
-    radii: np.ndarray,
-    k: int,
-    first_probe: int,
-):
-    """k best (positions, scores) per user; returns also the clusters probed.
-
-    Clusters are probed in rounds in each user's bound order, starting with
-    ``first_probe`` and doubling, until every user's k-th score reaches the
-    bound of its best unprobed cluster.
+from reelrank.operators.topk import USER_BLOCK_BYTES, USER_CHUNK, TopKScorer, _matrix, _score_cell
+from reelrank.settings import DEFAULT_K, SPLIT_SEED, ensure_checkpoint_dir
+
+# Catalogs up to this size are scored whole: that costs less than clustering them.
+SMALL_CATALOG_BYTES = 16 * 1024 * 1024
+MAX_CLUSTERS = 4096
+# Items that the centroids are fitted on; all items are then assigned to them.
+FIT_ITEMS = 1_000_000
+FIRST_PROBES = 4
+# Bytes of items in one cell; larger clusters are split.
+ITEM_PART_BYTES = 64 * 1024 * 1024
+
+
+def clusters_to_probe(
+    users: np.ndarray, centroids: np.ndarray, radii: np.ndarray, sizes: np.ndarray, k: int, floors: np.ndarray | None = None
+) -> np.ndarray:
+    """Which clusters (columns) each user (row) has to meet, as booleans.
+
+    Without ``floors``, those with the highest bounds, and enough of them to
+    hold ``k`` items.  With each user's floor, the others that may reach it.
     """
-    b = users.shape[0]
-    n_clusters = centroids.shape[0]
-    kk = min(k, items.shape[0])
-    bounds = users @ centroids.T + np.linalg.norm(users, axis=1)[:, None] * radii[None, :]
+    bounds = users @ centroids.T + np.linalg.norm(users, axis=1)[:, None] * radii
     order = np.argsort(-bounds, axis=1, kind="stable")
-    best_s = np.full((b, kk), -np.inf, dtype=np.float32)
-    best_i = np.zeros((b, kk), dtype=np.int64)
-    active = np.arange(b)
-    done = 0
-    step = max(1, min(first_probe, n_clusters))
-    probed = 0
-    while len(active) and done < n_clusters:
-        upto = min(n_clusters, done + step)
-        window = order[active, done:upto]
-        for c in np.unique(window):
-            lo, hi = offsets[c], offsets[c + 1]
-            if hi <= lo:
-                continue
-            rows = active[(window == c).any(axis=1)]
-            scores = users[rows] @ items[lo:hi].T
-            pos = np.broadcast_to(np.arange(lo, hi), scores.shape)
-            best_s[rows], best_i[rows] = _merge(best_s[rows], best_i[rows], scores, pos, kk)
-            probed += len(rows)
-        done = upto
-        if done >= n_clusters:
-            break
-        next_bound = bounds[active, order[active, done]]
-        active = active[best_s[active].min(axis=1) < next_bound]
-        step *= 2
-    order_out = np.lexsort((item_ids[best_i], -best_s), axis=-1)
-    return (
-        np.take_along_axis(best_i, order_out, axis=1),
-        np.take_along_axis(best_s, order_out, axis=1),
-        probed,
-    )
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    first = np.zeros(bounds.shape, bool)
+    np.put_along_axis(first, order, (before < k) | (np.arange(len(sizes)) < FIRST_PROBES), axis=1)
+    if floors is None:
+        return first
+    rounding = 1e-5 * np.abs(bounds)
+    return ~first & (bounds + rounding >= floors[:, None])
+
+
+class ClusteredItems:
+    """Item factors (``id, features``) by cluster, with what bounds each cluster's scores."""
+
+    def __init__(self, items: DataFrame, n_items: int, rank: int, n_clusters: int, seed: int) -> None:
+        spark = items.sparkSession
+        self.row_bytes = 4 * rank + 8
+        vectors = items.withColumn("vector", array_to_vector("features"))
+        sample = vectors if n_items <= FIT_ITEMS else vectors.sample(FIT_ITEMS / n_items, seed)
+        means = KMeans(k=n_clusters, seed=seed, maxIter=10, featuresCol="vector", predictionCol="cluster").fit(sample)
+        self.items = means.transform(vectors).select("cluster", "id", "features").checkpoint()
+        centroids = np.array(means.clusterCenters())
+        centers = spark.createDataFrame(list(enumerate(centroids.tolist())), "cluster int, center array<double>")
+        gaps = F.zip_with("features", "center", lambda x, c: (x - c) * (x - c))
+        distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap))
+        spans = (
+            self.items.join(F.broadcast(centers), "cluster")
+            .groupBy("cluster")
+            .agg(F.max(distance).alias("radius"), F.count("*").alias("n"))
+            .collect()  # one row for each cluster
+        )
+        radii, sizes = np.zeros(len(centroids)), np.zeros(len(centroids), np.int64)
+        for span in spans:
+            radii[span.cluster], sizes[span.cluster] = span.radius, span.n
+        self.bounds = spark.sparkContext.broadcast((centroids, radii, sizes))
+        parts = [(i, max(1, math.ceil(n * self.row_bytes / ITEM_PART_BYTES))) for i, n in enumerate(sizes.tolist())]
+        self.parts = dict(parts)
+
+    def candidates(self, users: DataFrame, k: int) -> DataFrame:
+        """``userId, movieId, rating``: the k best items of each cell that a user meets.
+
+        ``users`` has ``id`` and ``features``, and ``floor`` in the second round.
+        """
+        shared, rank = self.bounds, (self.row_bytes - 8) // 4
+
+        def choose(batches):
+            for batch in batches:
+                for start in range(0, batch.num_rows, USER_CHUNK):
+                    rows = batch.slice(start, USER_CHUNK)
+                    floors = rows.column(2).to_numpy(zero_copy_only=False) if rows.num_columns > 2 else None
+                    needed = clusters_to_probe(_matrix(rows.column(1), rank).astype(float), *shared.value, k, floors)
+                    ends = np.concatenate([[0], np.cumsum(needed.sum(axis=1))])
+                    clusters = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(needed)[1], pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*rows.columns[:2], clusters], names=["id", "features", "clusters"])
+
+        probes = users.mapInArrow(choose, "id long, features array<float>, clusters array<int>").select(
+            "id", "features", F.explode("clusters").alias("cluster")
+        )
+        blocks = F.ceil(F.count("*") * self.row_bytes / USER_BLOCK_BYTES).cast("int").alias("blocks")
+        asked = probes.groupBy("cluster").agg(blocks).collect()  # one row for each cluster
+        cells = [(c.cluster, self.parts[c.cluster], c.blocks) for c in asked]
+
+        def split(table: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+            grid = table.sparkSession.createDataFrame(cells, "cluster int, parts int, blocks int")
+            placed = table.join(F.broadcast(grid), "cluster").withColumn(own, F.pmod(F.xxhash64("id"), F.col(n_own)).cast("int"))
+            return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1)))
+
+        cell = ["cluster", "part", "block"]
+        asking = split(probes, "block", "blocks", "part", "parts").groupBy(*cell)
+        offered = split(self.items, "part", "parts", "block", "blocks").groupBy(*cell)
+
+        def score(user_rows, item_rows):
+            return _score_cell(user_rows, item_rows, k, rank, False, "userId", "movieId")
+
+        return asking.cogroup(offered).applyInPandas(score, "userId long, movieId long, rating float")
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("userId").orderBy(F.col("rating").desc(), "movieId")
+    ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("userId", "rank", "movieId", "rating")
 
 
 def approx_top_k(
@@ -97,93 +134,28 @@ def approx_top_k(
     k: int = DEFAULT_K,
     *,
     n_clusters: int | None = None,
-    first_probe_fraction: float = 0.05,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    small_catalog_bytes: int = SMALL_CATALOG_BYTES,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
     """Top-k per user (flat ``userId, rank, movieId, rating``) by cluster pruning.
 
-    The lists equal the exact top k (ties ordered by movie id); ratings are
-    the dot products.  ``n_clusters`` defaults to 4 * sqrt(items).
+    Ratings are the dot products, and ties are ordered by movie id.
+    ``n_clusters`` defaults to 4 * sqrt(items), at most ``MAX_CLUSTERS``.
+    Catalogs of up to ``small_catalog_bytes`` are scored without clusters.
     """
-    spark = item_factors.sparkSession
-    items = item_factors.where(F.col("features").isNotNull()).select(
-        F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<float>").alias("features")
-    )
-    stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
-    n_items, rank = int(stats["n"]), int(stats["rank"] or 0)
-    if n_items == 0:
-        return spark.createDataFrame([], _flat_schema("userId", "movieId"))
-    if n_items * (4 * rank + 16) > max_broadcast_bytes:
-        return TopKScorer(items, k, max_broadcast_bytes=max_broadcast_bytes).recommend(user_factors)
-    n_clusters = n_clusters or max(1, int(round(4 * math.sqrt(n_items))))
-    n_clusters = min(n_clusters, n_items)
-    n_probe = max(1, int(math.ceil(first_probe_fraction * n_clusters)))
-
-    vectors = items.withColumn("vec", array_to_vector("features"))
-    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=20, featuresCol="vec", predictionCol="cluster").fit(vectors)
-    assigned = kmeans.transform(vectors).select("id", "features", "cluster")
-    centers = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(kmeans.clusterCenters())],
-        "cluster int, center array<double>",
-    )
-    gap = F.zip_with("features", "center", lambda a, c: (a.cast("double") - c) * (a.cast("double") - c))
-    radii = (
-        assigned.join(F.broadcast(centers), "cluster")
-        .select("cluster", F.sqrt(F.aggregate(gap, F.lit(0.0), lambda acc, x: acc + x)).alias("dist"))
-        .groupBy("cluster")
-        .agg(F.max("dist").alias("radius"))
-    )
-    clusters = centers.join(radii, "cluster", "left").orderBy("cluster").toArrow()
-    centroid_matrix = np.stack(
-        [np.asarray(c, dtype=np.float64) for c in clusters.column("center").to_pylist()]
-    ).astype(np.float32)
-    radius = np.nan_to_num(clusters.column("radius").to_numpy(zero_copy_only=False).astype(np.float32))
-    # Items ordered by cluster, so each cluster's members are one slice.
-    table = assigned.orderBy("cluster", "id").toArrow()
-    item_ids = table.column("id").to_numpy().astype(np.int64)
-    matrix = _matrix(table.column("features"), rank)
-    counts = np.bincount(table.column("cluster").to_numpy(), minlength=n_clusters)
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-    shared = spark.sparkContext.broadcast((item_ids, matrix, offsets, centroid_matrix, radius))
-
-    schema = _flat_schema("userId", "movieId")
-    arrow_schema = pa.schema(
-        [
-            pa.field("userId", pa.int64(), False),
-            pa.field("rank", pa.int32(), False),
-            pa.field("movieId", pa.int64(), False),
-            pa.field("rating", pa.float32(), False),
-        ]
-    )
-
-    def score(batches):
-        ids, mat, offs, cents, rads = shared.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            uids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            umat = _matrix(batch.column(1), rank)
-            for start in range(0, len(uids), USER_CHUNK):
-                u = uids[start : start + USER_CHUNK]
-                pos, s, _ = probe_clusters(umat[start : start + USER_CHUNK], mat, ids, offs, cents, rads, k, n_probe)
-                keep = np.isfinite(s)
-                counts_row = keep.sum(axis=1)
-                ranks = np.broadcast_to(np.arange(1, pos.shape[1] + 1, dtype=np.int32), pos.shape)[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(u, counts_row), pa.int64()),
-                        pa.array(ranks, pa.int32()),
-                        pa.array(ids[pos][keep], pa.int64()),
-                        pa.array(s[keep].astype(np.float32), pa.float32()),
-                    ],
-                    schema=arrow_schema,
-                )
-
-    users = user_factors.where(F.col("features").isNotNull()).select(
-        F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<float>").alias("features")
-    )
-    return users.mapInArrow(score, schema)
-
-
-__all__ = ["approx_top_k", "probe_clusters"]
+    factors = [F.col("id").cast("bigint").alias("id"), F.col("features").cast("array<float>").alias("features")]
+    items, users = (side.where("features is not null").select(*factors) for side in (item_factors, user_factors))
+    stats = items.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("rank")).first()
+    if stats.n * (4 * (stats.rank or 0) + 8) <= small_catalog_bytes:
+        return TopKScorer(items, k).recommend(users)
+    ensure_checkpoint_dir(items.sparkSession)
+    n_clusters = min(n_clusters or round(4 * math.sqrt(stats.n)), stats.n, MAX_CLUSTERS)
+    clustered = ClusteredItems(items, stats.n, stats.rank, max(2, n_clusters), seed)
+    first = _best(clustered.candidates(users, k), k).checkpoint()
+    full = F.when(F.count("*") == k, F.min("rating").cast("double"))
+    floors = first.groupBy(F.col("userId").alias("id")).agg(F.coalesce(full, F.lit(float("-inf"))).alias("floor"))
+    rest = clustered.candidates(users.join(floors, "id").select("id", "features", "floor"), k)
+    return _best(first.select("userId", "movieId", "rating").union(rest), k)
+
+
+__all__ = ["approx_top_k", "clusters_to_probe"]

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from table_folders import data_root
 from reelrank.operators import cleaning
-from reelrank.operators.approx import approx_top_k, probe_clusters
+from reelrank.operators.approx import SMALL_CATALOG_BYTES, approx_top_k, clusters_to_probe
 from reelrank.operators.request_log import late_records, retried_records
-from reelrank.operators.topk import best_k, recommend_top_k
+from reelrank.operators.topk import recommend_top_k
 from reelrank.plans.common import ratings, requests, saved_model
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
-def test_approx_recall_and_exact_scores(spark, folder):
+@pytest.mark.parametrize("folder,small", [("sf0.01", 0), ("sf0.1", SMALL_CATALOG_BYTES)])
+def test_approx_recall_and_exact_scores(spark, folder, small):
     model = saved_model(spark, os.path.join(data_root(), folder))
     exact = recommend_top_k(model.user_factors, model.item_factors, 10).collect()
-    approx = approx_top_k(model.user_factors, model.item_factors, 10).collect()
+    approx = approx_top_k(model.user_factors, model.item_factors, 10, small_catalog_bytes=small).collect()
     tenth = {r.userId: r.rating for r in exact if r.rank == 10}
     exact_sets, approx_sets = {}, {}
     for r in exact:
@@ -46,7 +46,7 @@ def test_approx_recall_and_exact_scores(spark, folder):
 def test_cluster_pruning_is_exact_and_prunes(spark):
     model = saved_model(spark, os.path.join(data_root(), "sf0.1"))
     exact = recommend_top_k(model.user_factors, model.item_factors, 10).select("userId", "rank", "movieId")
-    pruned = approx_top_k(model.user_factors, model.item_factors, 10).select("userId", "rank", "movieId")
+    pruned = approx_top_k(model.user_factors, model.item_factors, 10, small_catalog_bytes=0).select("userId", "rank", "movieId")
     assert sorted(exact.collect()) == sorted(pruned.collect())
 
 
@@ -54,17 +54,18 @@ def test_probing_scores_a_fraction_of_pairs():
     rng = np.random.default_rng(3)
     # Made-up factors: 400 items in 20 tight groups, 50 users.
     centres = rng.random((20, 16)) * 2
-    items = (centres[np.repeat(np.arange(20), 20)] + rng.random((400, 16)) * 0.05).astype(np.float32)
-    users = rng.random((50, 16)).astype(np.float32)
-    groups = np.repeat(np.arange(20), 20)
-    offsets = np.arange(0, 401, 20)
-    cents = np.stack([items[groups == g].mean(axis=0) for g in range(20)]).astype(np.float32)
-    radii = np.array([np.linalg.norm(items[groups == g] - cents[g], axis=1).max() for g in range(20)], np.float32)
-    ids = np.arange(1000, 1400)
-    pos, scores, probed = probe_clusters(users, items, ids, offsets, cents, radii, 10, 1)
-    exact_pos, _ = best_k(users, items, ids, 10)
-    assert (ids[pos] == ids[exact_pos]).all()
-    assert probed < 50 * 20
+    items = centres[np.repeat(np.arange(20), 20)] + rng.random((400, 16)) * 0.05
+    users = rng.random((50, 16))
+    groups, sizes = np.repeat(np.arange(20), 20), np.full(20, 20)
+    cents = np.stack([items[groups == g].mean(axis=0) for g in range(20)])
+    radii = np.array([np.linalg.norm(items[groups == g] - cents[g], axis=1).max() for g in range(20)])
+    scores = users @ items.T
+    first = clusters_to_probe(users, cents, radii, sizes, 10)
+    floors = -np.sort(-np.where(first[:, groups], scores, -np.inf), axis=1)[:, 9]
+    probed = first | clusters_to_probe(users, cents, radii, sizes, 10, floors)
+    assert (probed @ sizes).sum() < 0.5 * scores.size
+    tenth = -np.sort(-scores, axis=1)[:, 9:10]
+    assert probed[:, groups][scores >= tenth].all()
 
 
 @pytest.mark.parametrize("chunk", [7, 1000])
