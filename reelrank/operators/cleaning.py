@@ -47,6 +47,30 @@ def relevant_ratings(ratings: DataFrame, threshold: float = RELEVANCE_THRESHOLD)
     return ratings.where(F.col("rating") >= F.lit(threshold)).select(*RATING_COLUMNS)
 
 
+def rating_defects():
+    """What keeps a rating row from being usable, comma-separated; empty for a usable row."""
+    defects = {
+        "null_user": F.col("userId").isNull(),
+        "null_movie": F.col("movieId").isNull(),
+        "null_rating": F.col("rating").isNull(),
+        "nan_rating": F.isnan("rating"),
+    }
+    return F.concat_ws(",", *[F.when(found, F.lit(name)) for name, found in defects.items()])
+
+
+def latest_ratings(ratings: DataFrame, newer: DataFrame) -> DataFrame:
+    """Each user's latest usable rating of each movie in either table.
+
+    Times outside 1995 to 2029 are unknown: they become null, and any known
+    time is later.  At equal times a row of ``newer`` wins, and within one
+    table the higher rating.  So merging the same rows again changes nothing.
+    """
+    both = usable_ratings(ratings).withColumn("newer", F.lit(0)).union(usable_ratings(newer).withColumn("newer", F.lit(1)))
+    time = F.when(F.col("timestamp").between(MIN_PLAUSIBLE_TS, MAX_PLAUSIBLE_TS), F.col("timestamp"))
+    latest = F.max(F.struct(time.alias("timestamp"), "newer", "rating")).alias("latest")
+    return both.groupBy("userId", "movieId").agg(latest).select("userId", "movieId", "latest.rating", "latest.timestamp")
+
+
 def split_side(seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION):
     """``'train'`` or ``'test'`` from a seeded hash of (userId, movieId).
 

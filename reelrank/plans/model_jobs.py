@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,15 @@ from reelrank.operators.model_checks import validate_model
 from reelrank.operators.topk import recommend_top_k
 from reelrank.plans.common import ratings, saved_model
 from reelrank.plans.recommend_jobs import recommend_excluding_rated
-from reelrank.settings import DEFAULT_K, scratch_path
-from reelrank.sources.model_store import FactorModel, load_model, save_als_model, save_model
+from reelrank.settings import DEFAULT_K, SPLIT_SEED, ensure_checkpoint_dir, scratch_path
+from reelrank.sources.model_store import FactorModel, load_model, publish_model, save_als_model, save_model
+from reelrank.sources.tables import read_table
+
+# Settings that tuning compares, and the parts the ratings are divided in for it.
+TUNED_RANKS = (8, 16)
+TUNED_REG_PARAMS = (0.1, 0.3)
+FOLDS = 3
+
 
 def fit_als_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``side, id, features`` of a model fitted on all usable ratings."""
@@ -96,6 +105,60 @@ def heldout_ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def promote_better_model(spark: SparkSession, tables_dir: str, serving_root: str | None = None) -> DataFrame:
+    """Fits a new model, and publishes it or the saved one for serving, whichever predicts later ratings better.
+
+    Both are judged on the later ratings whose user and movie both of them
+    know.  The saved model stays on a tie and where there is nothing to judge by.
+    One row for each model.
+    """
+    saved = saved_model(spark, tables_dir)
+    models = {"saved": saved, "new": FactorModel.from_als(fit_als(ratings(spark, tables_dir)))}
+    later = read_table(spark, tables_dir, "later_ratings")
+    for model in models.values():
+        later = scoring.drop_cold_start(later, model)
+    errors = {name: scoring.rmse(scoring.scored_usable(later, model)).first() for name, model in models.items()}
+    better = errors["new"].n_scored > 0 and errors["new"].rmse < errors["saved"].rmse
+    promoted = "new" if better else "saved"
+    publish_model(models[promoted], serving_root or scratch_path(spark, "served-model"))
+    rows = [(name, error.n_scored, error.rmse, name == promoted) for name, error in errors.items()]
+    return spark.createDataFrame(rows, "model string, n_scored long, rmse double, promoted boolean")
+
+
+def tune_factor_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Chooses rank and regularisation by cross-validation, then fits that setting on all ratings and saves it.
+
+    One row for each setting and fold.  Rows of one user and movie share a
+    fold, so that no model is tested on a rating it has seen.
+    """
+    ensure_checkpoint_dir(spark)
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "userId", "movieId"), F.lit(FOLDS)).cast("int")
+    folds = cleaning.usable_ratings(ratings(spark, tables_dir)).withColumn("fold", fold).checkpoint()
+    sizes = {r.fold: r["count"] for r in folds.groupBy("fold").count().collect()}
+    total, tested = sum(sizes.values()), []
+    for rank, reg_param in product(TUNED_RANKS, TUNED_REG_PARAMS):
+        results = []
+        for part in range(FOLDS):
+            train, test = folds.where(F.col("fold") != part), folds.where(F.col("fold") == part)
+            n_test = sizes.get(part, 0)
+            if 0 < n_test < total:
+                model = FactorModel.from_als(fit_als(train, rank=rank, reg_param=reg_param))
+                error = scoring.rmse(scoring.scored_usable(test, model)).first()
+                results.append((part, total - n_test, n_test, error.n_scored, error.rmse))
+            else:
+                results.append((part, total - n_test, n_test, 0, None))
+        known = [r[-1] for r in results if r[-1] is not None]
+        tested.append((rank, reg_param, results, sum(known) / len(known) if known else None))
+    best = min(tested, key=lambda setting: (setting[3] is None, setting[3] or 0.0))
+    if total:
+        save_als_model(fit_als(folds, rank=best[0], reg_param=best[1]), model_path or scratch_path(spark, "tuned-model"))
+    rows = [(rank, reg, *result, mean, (rank, reg) == best[:2]) for rank, reg, results, mean in tested for result in results]
+    return spark.createDataFrame(
+        rows,
+        "rank int, reg_param double, fold int, n_train long, n_test long, n_scored long, rmse double, mean_rmse double, chosen boolean",
+    )
+
+
 def save_model_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Store the saved factor tables as a model directory and read it back."""
     target = path or scratch_path(spark, "model")

@@ -12,6 +12,8 @@ from reelrank.operators.frames import attach_totals
 from reelrank.operators.popularity import popular_movies
 from reelrank.plans.common import movies, ratings
 from reelrank.settings import DEFAULT_K, scratch_path
+from reelrank.sources.rec_table import publish_table, read_published_table
+from reelrank.sources.tables import read_table
 
 # Epoch-second bounds of the years counted per year (1995 through 2029).
 YEAR_TS_MIN = 788918400
@@ -34,6 +36,25 @@ def clean_ratings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_counts(ratings(spark, tables_dir))
 
 
+def refresh_ratings_snapshot(
+    spark: SparkSession, tables_dir: str, root: str | None = None, rejects_path: str | None = None
+) -> DataFrame:
+    """Merges newly arrived ratings into the export, as the next training input.
+
+    The snapshot replaces the one published under ``root`` as a whole, and is
+    read back.  Unusable rows of both tables go to ``rejects_path`` with
+    ``defect``.  Both lie in the shared checkpoint folder by default.
+    """
+    before = ratings(spark, tables_dir)
+    later = read_table(spark, tables_dir, "later_ratings").select(*before.columns)
+    rejects = before.union(later).withColumn("defect", cleaning.rating_defects()).where("defect != ''")
+    rejects.write.parquet(rejects_path or scratch_path(spark, "unusable-ratings"))
+    snapshot = cleaning.latest_ratings(before, later)
+    root = root or scratch_path(spark, "ratings-snapshot")
+    publish_table(snapshot, root)
+    return read_published_table(spark, root, snapshot.schema)
+
+
 def ratings_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.ratings_quality_report(ratings(spark, tables_dir))
 
@@ -270,3 +291,14 @@ light AS (SELECT count(*) AS n_users_under_20 FROM (
             WHERE userId IS NOT NULL GROUP BY userId) WHERE n > 0 AND n < 20)
 SELECT * FROM base, rows, pairs, light
 """
+
+REFRESH_RATINGS_SNAPSHOT_SQL = f"""
+WITH both_tables AS (SELECT *, 0 AS newer FROM movie_ratings UNION ALL SELECT *, 1 FROM later_ratings),
+timed AS (
+  SELECT userId, movieId, rating, newer,
+         CASE WHEN timestamp BETWEEN {YEAR_TS_MIN} AND {YEAR_TS_MAX} THEN timestamp END AS timestamp
+  FROM both_tables WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating))
+SELECT userId, movieId, rating, timestamp FROM timed
+QUALIFY row_number() OVER (PARTITION BY userId, movieId
+                           ORDER BY timestamp DESC NULLS LAST, newer DESC, rating DESC) = 1
+"""

@@ -17,9 +17,12 @@ from dataclasses import dataclass
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.settings import ALS_RANK
+from reelrank.sources.committed import read_committed, write_attempt
 
+_PUBLISHED = T.StructType([T.StructField("path", T.StringType())])
 _MODEL_CLASS = "org.apache.spark.ml.recommendation.ALSModel"
 
 
@@ -105,3 +108,21 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     """Load a model directory; a missing or unreadable path raises an error."""
     als = ALSModel.load(path)
     return FactorModel.from_als(als)
+
+
+def publish_model(model: FactorModel, root: str) -> None:
+    """Save ``model`` beside the earlier ones under ``root`` and make it the current one.
+
+    Readers get the earlier model or this one, never parts of both.
+    """
+    path = f"{root}/model-{uuid.uuid4().hex[:12]}"
+    save_model(model, path)
+    write_attempt(model.user_factors.sparkSession.createDataFrame([(path,)], _PUBLISHED), f"{root}/current")
+
+
+def load_published_model(spark: SparkSession, root: str) -> FactorModel:
+    """The current model under ``root``; an error if none was published."""
+    current = read_committed(spark, f"{root}/current", _PUBLISHED).first()
+    if current is None:
+        raise FileNotFoundError(f"no model was published under {root}")
+    return load_model(spark, current.path)

@@ -8,6 +8,7 @@ import duckdb
 
 TABLES = [
     "movie_ratings",
+    "later_ratings",
     "movies",
     "movie_links",
     "movie_tags",

@@ -9,9 +9,10 @@ import duckdb
 import numpy as np
 from table_folders import data_root
 
+from reelrank.operators.cleaning import usable_ratings
 from reelrank.plans import evaluation_jobs, model_jobs, ratings_jobs, recommend_jobs
-from reelrank.plans.common import ratings
-from reelrank.sources.model_store import load_model
+from reelrank.plans.common import ratings, saved_model
+from reelrank.sources.model_store import load_model, load_published_model, publish_model
 
 
 def test_similar_movies_match_cosines(spark, sf0001):
@@ -70,3 +71,36 @@ def test_training_saves_a_complete_model(spark, sf0001, tmp_path):
         factors = side.collect()
         assert len({r.id for r in factors}) == len(factors) == n
         assert all(len(r.features) == 16 and min(r.features) >= 0 for r in factors)
+
+
+def test_unusable_ratings_are_set_aside_with_their_defects(spark, odd_dir, tmp_path):
+    ratings_jobs.refresh_ratings_snapshot(spark, odd_dir, str(tmp_path / "snapshot"), str(tmp_path / "rejects"))
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    n = duckdb.sql(f"""SELECT count(*) FROM (FROM '{odd_dir}/movie_ratings.parquet' UNION ALL FROM '{odd_dir}/later_ratings.parquet')
+        WHERE userId IS NULL OR movieId IS NULL OR rating IS NULL OR isnan(rating)""").fetchall()[0][0]
+    assert rejects.count() == n > 0
+    assert rejects.where("rating is null and not contains(defect, 'null_rating')").count() == 0
+
+
+def test_better_model_is_published_for_serving(spark, sf0001, tmp_path):
+    rows = {r.model: r for r in model_jobs.promote_better_model(spark, sf0001, str(tmp_path / "served")).collect()}
+    assert rows["saved"].n_scored == rows["new"].n_scored > 0
+    best = min(rows.values(), key=lambda r: (r.rmse, r.model != "saved"))
+    assert [r.model for r in rows.values() if r.promoted] == [best.model]
+    served = load_published_model(spark, str(tmp_path / "served"))
+    n_saved = duckdb.sql(f"SELECT count(*) FROM '{sf0001}/saved_item_factors.parquet'").fetchall()[0][0]
+    assert served.item_factors.count() > 0 and (best.model == "new" or served.item_factors.count() == n_saved)
+    published = saved_model(spark, sf0001)
+    publish_model(published, str(tmp_path / "served"))
+    assert load_published_model(spark, str(tmp_path / "served")).item_factors.count() == n_saved
+
+
+def test_tuning_covers_all_rows_and_saves_the_best_setting(spark, sf0001, tmp_path):
+    rows = model_jobs.tune_factor_model(spark, sf0001, str(tmp_path / "tuned")).collect()
+    n = usable_ratings(ratings(spark, sf0001)).count()
+    settings = {(r["rank"], r.reg_param): [x for x in rows if (x["rank"], x.reg_param) == (r["rank"], r.reg_param)] for r in rows}
+    assert len(settings) == 4 and all(len(folds) == 3 and sum(r.n_test for r in folds) == n for folds in settings.values())
+    assert all(r.n_train + r.n_test == n and 0 < r.n_scored <= r.n_test for r in rows)
+    chosen = {(r["rank"], r.reg_param) for r in rows if r.chosen}
+    assert len(chosen) == 1 and min(r.mean_rmse for r in rows) == next(r.mean_rmse for r in rows if r.chosen)
+    assert load_model(spark, str(tmp_path / "tuned")).rank == chosen.pop()[0]
