@@ -24,8 +24,6 @@ UNITS = """mm cm m km ft mi mg g kg lb oz ml l s min h hr hrs ms minute minutes
     meter meters metre metres mile miles gram grams pound pounds liter liters litre litres dollar dollars euro euros
     cent cents percent""".split()
 WINDOW = 5
-# Windows of a document start at every third word.  Seven equal words in a row hold such a window.
-STRIDE = 3
 # Words of a window that aren't placeholders; fewer tell nothing.
 MIN_LITERALS = 3
 MIN_SHARE = 0.8
@@ -55,12 +53,17 @@ def _with_words(table: DataFrame, id_col: str, text_col: str, name: str) -> Data
     )
 
 
+def _window(template: str, at: str) -> Column:
+    """A hash of the ``WINDOW`` words from ``at`` on."""
+    return F.xxhash64(*[F.get(template, F.col(at) + i) for i in range(WINDOW)])
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("item_template") - WINDOW)
     windows = items.where(F.size("item_template") >= WINDOW).select("item_id", F.size("item_template").alias("n_words"), "item_template", F.explode(starts).alias("item_at"))
     window = F.slice("item_template", F.col("item_at") + 1, WINDOW)
     literals = F.size(F.filter(window, lambda w: ~w.isin(NUMBER, NAME, UNIT)))
-    return windows.where(literals >= MIN_LITERALS).select("item_id", "item_at", "n_words", F.xxhash64(window).alias("window"))
+    return windows.where(literals >= MIN_LITERALS).select("item_id", "item_at", "n_words", _window("item_template", "item_at").alias("window"))
 
 
 def find_leaks(
@@ -86,13 +89,12 @@ def find_leaks(
     items = _with_words(benchmark, item_id_col, item_text_col, "item").checkpoint()
     windows = _item_windows(items)
     n_passes = max(1, math.ceil(windows.count() / max_windows))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("doc_template") - WINDOW, F.lit(0)), F.lit(STRIDE))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("doc_template", i + 1, WINDOW)))
-    placed = _with_words(docs, id_col, text_col, "doc").select("doc_id", "doc_words", "doc_template", F.posexplode(hashes).alias("at", "window"))
+    worded = _with_words(docs, id_col, text_col, "doc").select("*", F.posexplode_outer("doc_template").alias("at", "word"))
+    placed = worded.where(F.col("at") <= F.size("doc_template") - WINDOW).withColumn("window", _window("doc_template", "at"))
 
     def meet(part: int) -> DataFrame:
         own = windows.where(F.pmod("window", F.lit(n_passes)) == part)
-        shift = F.col("at") * STRIDE - F.col("item_at")
+        shift = F.col("at") - F.col("item_at")
         begin, length = F.greatest(shift, F.lit(0)) + 1, F.col("n_words") + F.least(shift, F.lit(0))
         return placed.join(F.broadcast(own), "window").select(
             "doc_id",
