@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders, so that a question asked
 again with other values has the same template.  Short windows of the
 templates' words are hashed and joined.  A document's text beside a shared
-window is then held against the whole item: most of the template must agree,
-and each value of the item must have become one and the same value throughout.
+window is then held against the whole item, past words added or left out: most
+of the template must agree, and each value of the item must have become one and
+the same value throughout.
 
 Only DataFrame functions are used.
 """
@@ -27,6 +28,10 @@ WINDOW = 5
 # Words of a window that aren't placeholders; fewer tell nothing.
 MIN_LITERALS = 3
 MIN_SHARE = 0.8
+# The item's words may lie this far off their places beside a shared window, or a tenth of the item if that is more.
+MAX_DRIFT = 5
+# Names next to a matched name that may belong to it, on either side.
+NAME_REACH = 2
 # Benchmark windows sent to all tasks at once; more are handled in several passes.
 MAX_WINDOWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -66,6 +71,70 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return windows.where(literals >= MIN_LITERALS).select("item_id", "item_at", "n_words", _window("item_template", "item_at").alias("window"))
 
 
+def _once(value: Column, name: str) -> Column:
+    """``value`` as a generated column, so that no later condition computes it again."""
+    return F.explode_outer(F.array(value)).alias(name)
+
+
+def _turns(drift: Column) -> Column:
+    """How far the item's words lie off their places: each place in the item from which on another drift holds.
+
+    The best way through the item has the most agreeing words, less one for each change of drift.
+    """
+
+    def with_best(ways: Column) -> Column:
+        return F.get(F.transform(F.array(ways), lambda w: F.struct(w.alias("ways"), F.array_max(w).alias("best"))), F.lit(0))
+
+    def step(state: Column, i: Column) -> Column:
+        def go_on(way: Column, k: Column) -> Column:
+            off = k - drift
+            same = F.get("doc_template", i + F.col("offset") + off) == F.get("item_template", i)
+            gain = F.when(same, 1).otherwise(0)
+            best, turn = state["best"], F.array(F.struct(i.alias("at"), off.alias("off")))
+            return F.when(
+                way["score"] >= best["score"] - 1, F.struct((way["score"] + gain).alias("score"), way["turns"].alias("turns"))
+            ).otherwise(F.struct((best["score"] - 1 + gain).alias("score"), F.concat(best["turns"], turn).alias("turns")))
+
+        return with_best(F.transform(state["ways"], go_on))
+
+    start = F.transform(
+        F.sequence(-drift, drift), lambda off: F.struct(F.lit(0).alias("score"), F.array(F.struct(F.lit(0).alias("at"), off.alias("off"))).alias("turns"))
+    )
+    return F.aggregate(F.sequence(F.lit(0), F.col("n_words") - 1), with_best(start), step, lambda state: state["best"]["turns"])
+
+
+def _matches() -> Column:
+    """The item's words that agree: ``at`` in the document's part, ``slot``, ``item``, and ``doc``, the values it may have there."""
+
+    def match(slot: Column, i: Column) -> Column:
+        at = i + F.col("offset") + F.element_at(F.filter("turns", lambda t: t["at"] <= i), -1)["off"]
+        return F.struct(at.alias("at"), slot.alias("slot"), F.get("item_words", i).alias("item"))
+
+    def values(m: Column) -> Column:
+        def belongs(at: Column) -> Column:
+            between = F.sequence(F.least(at, m["at"]), F.greatest(at, m["at"]))
+            return F.forall(between, lambda j: F.coalesce(F.get("doc_template", j) == NAME, F.lit(False)))
+
+        near = F.filter(F.sequence(m["at"] - NAME_REACH, m["at"] + NAME_REACH), belongs)
+        # Where words were added, a name may have become one of several words.
+        several = (F.size("turns") > 1) & (m["slot"] == NAME)
+        return F.when(several, F.transform(near, lambda j: F.get("doc_words", j))).otherwise(F.array(F.get("doc_words", m["at"])))
+
+    agreeing = F.filter(F.transform("item_template", match), lambda m: F.get("doc_template", m["at"]) == m["slot"])
+    return F.transform(agreeing, lambda m: F.struct(m["at"].alias("at"), m["slot"].alias("slot"), m["item"].alias("item"), values(m).alias("doc")))
+
+
+def _values() -> Column:
+    """Each value of the item, with what it has become at all its places."""
+    slots = F.filter("same", lambda m: m["slot"].isin(NUMBER, NAME, UNIT))
+
+    def become(item: Column) -> Column:
+        own = F.transform(F.filter(slots, lambda m: m["item"] == item), lambda m: m["doc"])
+        return F.struct(item.alias("item"), F.aggregate(own, F.get(own, F.lit(0)), F.array_intersect).alias("doc"))
+
+    return F.transform(F.array_distinct(F.transform(slots, lambda m: m["item"])), become)
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -79,7 +148,7 @@ def find_leaks(
     """One row for each document and benchmark item found in it.
 
     Columns: ``doc_id``, ``item_id``, ``share`` (of the item's template found
-    in place), ``n_changed`` (distinct values replaced by others) and
+    in order), ``n_changed`` (distinct values replaced by others) and
     ``first_word`` (where the item begins, counted in words from 0; below 0 if
     its beginning is missing).
 
@@ -92,39 +161,37 @@ def find_leaks(
     worded = _with_words(docs, id_col, text_col, "doc").select("*", F.posexplode_outer("doc_template").alias("at", "word"))
     placed = worded.where(F.col("at") <= F.size("doc_template") - WINDOW).withColumn("window", _window("doc_template", "at"))
 
+    drift = F.greatest(F.lit(MAX_DRIFT), F.ceil(F.col("n_words") / 10).cast("int"))
+
     def meet(part: int) -> DataFrame:
         own = windows.where(F.pmod("window", F.lit(n_passes)) == part)
         shift = F.col("at") - F.col("item_at")
-        begin, length = F.greatest(shift, F.lit(0)) + 1, F.col("n_words") + F.least(shift, F.lit(0))
+        begin = F.greatest(shift - drift, F.lit(0))
         return placed.join(F.broadcast(own), "window").select(
             "doc_id",
             "item_id",
-            shift.alias("first_word"),
-            F.slice("doc_words", begin, length).alias("doc_words"),
-            F.slice("doc_template", begin, length).alias("doc_template"),
+            shift.alias("shift"),
+            (shift - begin).alias("offset"),
+            F.slice("doc_words", begin + 1, F.col("n_words") + 2 * drift).alias("doc_words"),
+            F.slice("doc_template", begin + 1, F.col("n_words") + 2 * drift).alias("doc_template"),
         )
 
     met = reduce(DataFrame.union, [meet(part) for part in range(n_passes)])
-    beside = met.groupBy("doc_id", "item_id", "first_word").agg(F.first("doc_words").alias("doc_words"), F.first("doc_template").alias("doc_template"))
-    skipped = F.greatest(-F.col("first_word"), F.lit(0)) + 1
-    pairs = F.arrays_zip(
-        F.slice("item_words", skipped, F.size("item_words")).alias("item"),
-        F.slice("item_template", skipped, F.size("item_words")).alias("slot"),
-        F.col("doc_words").alias("doc"),
-        F.col("doc_template").alias("doc_slot"),
-    )
-    same = F.filter(pairs, lambda p: p["slot"] == p["doc_slot"])
-    values = F.array_distinct(
-        F.transform(F.filter("same", lambda p: p["slot"].isin(NUMBER, NAME, UNIT)), lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc")))
-    )
+    parts = [F.first(c).alias(c) for c in ("offset", "doc_words", "doc_template")]
+    beside = met.groupBy("doc_id", "item_id", "shift").agg(*parts)
+    present = F.size(F.filter("item_template", lambda word: F.array_contains("doc_template", word)))
     return (
         beside.join(broadcast_if_bounded(items, 4096, MAX_BROADCAST_BYTES), "item_id")
-        .select("doc_id", "item_id", "first_word", F.size("item_words").alias("n_words"), same.alias("same"))
-        .withColumn("share", F.size("same") / F.col("n_words"))
+        .withColumn("n_words", F.size("item_template"))
+        .where(present >= min_share * F.col("n_words"))
+        .select("*", _once(_turns(drift), "turns"))
+        .select("*", _once(_matches(), "same"))
+        .withColumn("share", F.size(F.array_distinct(F.col("same.at"))) / F.col("n_words"))
         .where(F.col("share") >= min_share)
-        .withColumn("values", values)
-        .where(F.size("values") == F.size(F.array_distinct(F.col("values.item"))))
-        .withColumn("n_changed", F.size(F.filter("values", lambda v: v["item"] != v["doc"])))
+        .select("*", _once(_values(), "values"))
+        .where(F.forall("values", lambda v: F.size(v["doc"]) > 0))
+        .withColumn("n_changed", F.size(F.filter("values", lambda v: ~F.array_contains(v["doc"], v["item"]))))
+        .withColumn("first_word", F.col("shift") + F.get("turns", F.lit(0))["off"])
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("share", -F.col("n_changed"), -F.col("first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.share", (-F.col("best.col2")).alias("n_changed"), (-F.col("best.col3")).alias("first_word"))
