@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Has no rank: its id follows the last one.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 0
 # Cost of a token by itself, and of each pair of tokens that attend to each other.
 TOKEN_COST, PAIR_COST = 1.0, 1.0 / 512
@@ -37,7 +39,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from a file of ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def assign_pieces(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -85,7 +87,7 @@ def pack_documents(
     ``tokenizer`` is the path of a byte-level BPE rank file, which every
     worker reads; variables such as ``$TOKENIZER_DIR`` are resolved there.
     Each document's ids are followed by id 0, so a null or empty text is that
-    id alone.  Texts that spell out a special token count as ordinary text.
+    id alone.  Where a text spells out a special token, it gets that token's id.
 
     Returns one row per piece: ``id``, ``start`` (the document's tokens before
     the piece), ``length``, ``ids binary`` (32-bit little-endian), ``doc_tokens``,
@@ -117,7 +119,7 @@ def pack_documents(
         ids, tokens, held = [], [], 0
         for batch in batches:
             for i, text in enumerate(batch.column(1)):
-                tokens.append(np.concatenate([encode(text.as_py() or "", disallowed_special=()), end]))
+                tokens.append(np.concatenate([encode(text.as_py() or "", allowed_special="all"), end]))
                 ids.append(batch.column(0).slice(i, 1))
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
