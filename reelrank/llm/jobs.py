@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables.
 
 Each job takes a session and the folder that holds ``documents``, ``pages``,
-``benchmark`` and ``labels``, each ``<name>.parquet``.
+``benchmark``, ``labels`` and ``embeddings``, each ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.archives import read_archives, write_archives
 from reelrank.llm.language_spans import label_languages, learn_languages
 from reelrank.llm.line_dedup import drop_repeated_lines
+from reelrank.llm.nearest_vectors import search_nearest
 from reelrank.llm.packing import pack_documents
 from reelrank.llm.perplexity import judge_by_perplexity
 from reelrank.llm.quality_outliers import COUNTS, judge_quality
@@ -122,3 +123,9 @@ def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return search_nearest(vectors, vectors.where("vec_id % 20 = 0")).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
