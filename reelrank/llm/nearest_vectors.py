@@ -4,8 +4,8 @@ All vectors are dealt to lists around centroids that a balanced clustering of
 a sample finds.  A vector near the boundary between lists is stored in each of
 them.  Every task holds the centroids and their neighbour graph in memory.  It
 walks the graph to the lists nearest to a query, and skips lists much farther
-away than the nearest.  Queries and lists then meet in a join, which keeps the
-best of each list.
+away than the nearest.  Queries then meet the lists in a join.  Neighbouring
+lists share a shelf there, and a query brings back the best of each shelf.
 
 Nearness by inner product becomes nearness by distance with one more
 component: it lifts all stored vectors to the length of the longest.
@@ -35,7 +35,7 @@ TARGET_RECALL = 0.97
 PROBES = 512
 # Graph links of a centroid to its nearest and to random ones, and the centroids always looked at.
 NEAR_LINKS, FAR_LINKS, WIDTH = 12, 4, 16
-# Rows of either side that meet in one task at a time, and points that walk the graph together.
+# Rows of either side that a task holds at a time, and points that walk the graph together.
 MEETING_ROWS, WALKERS = 20_000, 128
 
 
@@ -161,12 +161,16 @@ def fit_index(sample: np.ndarray, n_lists: int, longest: float, k: int) -> ListI
     points = unfit.lifted(sample)
     centroids = balanced_centroids(points, n_lists, rng)
     index = replace(unfit, centroids=centroids, links=_graph(centroids, rng))
-    probes = rng.choice(len(sample), min(PROBES, len(sample)), replace=False)
-    scores = sample[probes] @ sample.T
-    scores[np.arange(len(probes)), probes] = -np.inf
-    neighbours = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
-    if not neighbours.size:
+    if len(sample) < 2:
         return index
+    probes = rng.choice(len(sample), min(PROBES, len(sample)), replace=False)
+    n_near = min(k, len(sample) - 1)
+    neighbours = np.empty((len(probes), n_near), np.int64)
+    for start in range(0, len(probes), 32):
+        some = probes[start : start + 32]
+        scores = sample[some] @ sample.T
+        scores[np.arange(len(some)), some] = -np.inf
+        neighbours[start : start + 32] = np.argpartition(scores, -n_near, axis=1)[:, -n_near:]
     reach = _distances(index.aimed(sample[probes]), centroids)
     reach /= np.maximum(reach.min(axis=1, keepdims=True), 1e-6)
     wanted, place = np.unique(neighbours, return_inverse=True)
@@ -207,18 +211,18 @@ def search_nearest(
 
     Rows without an id, and vectors that are null, all zero or hold a null or
     non-finite component, take no part.  A shorter vector counts as filled up
-    with zeros.  An empty table gives an empty result.  An id that several rows
-    share is listed once, as near as the nearest of them, so that a list can
-    be shorter than ``k``.
+    with zeros.  An id that several rows share is listed once, as near as the
+    nearest of them.  An empty table gives an empty result.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
     id_type = vectors.schema[id_col].dataType.simpleString()
-    found = f"query_id {id_type}, id {id_type}, score double"
+    nothing = spark.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, score double")
     stored = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
     asked = queries.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where("id is not null")
     dims = max(frame.agg(F.max(F.size("vector"))).first()[0] or 0 for frame in (stored, asked))
     if dims < 1:
-        return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, score double")
+        return nothing
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +244,7 @@ def search_nearest(
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     n, longest = distinct.agg(F.count("*"), F.sqrt(F.max(length))).first()
     if not n:
-        return vectors.sparkSession.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, score double")
+        return nothing
     share = int(min(1.0, SAMPLE_ROWS / n) * 2**30)
     sample = distinct.where(F.pmod(F.xxhash64("vector"), F.lit(2**30)) < share).select("vector").toArrow()
     _, rows = _matrix(sample.column(0).combine_chunks(), dims)
@@ -264,6 +268,7 @@ def search_nearest(
     held = F.sum(F.when(F.col("nearest"), F.size("ids")).otherwise(0))
     for at, n_rows, n_ids in lists.groupBy("list").agg(F.count("*"), held).collect():  # one row per list
         rows_in[at], sizes[at] = n_rows, n_ids
+    shelves = _shelves(rows_in)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,62 +276,79 @@ def search_nearest(
             for start in range(0, len(used), WALKERS):
                 part = rows[start : start + WALKERS]
                 row, at = searched_lists(index, index.aimed(part), sizes, k + 1)
-                ids = batch.column(0).take(pa.array(used[start + row]))
-                yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), ids, _lists(part[row])], names=["list", "id", "vector"])
-
-    routed = asked.mapInArrow(route, f"list int, id {id_type}, vector array<double>").checkpoint()
-    asking = dict(routed.groupBy("list").count().collect())
-    blocks = [[at, -(-int(n_rows) // MEETING_ROWS) or 1, -(-asking.get(at, 0) // MEETING_ROWS) or 1] for at, n_rows in enumerate(rows_in)]
-    cut = F.broadcast(vectors.sparkSession.createDataFrame(blocks, "list int, parts int, turns int"))  # a row per list, 4,096 at most
+                order = np.lexsort((at, shelves[at], row))
+                row, at = row[order], at[order]
+                first = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shelves[at], prepend=-1))
+                wanted = pa.ListArray.from_arrays(np.append(first, len(at)).astype(np.int32), at.astype(np.int32))
+                columns = [shelves[at[first]].astype(np.int32), batch.column(0).take(pa.array(used[start + row[first]])), _lists(part[row[first]]), wanted]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shelf", "id", "vector", "lists"])
+
+    routed = asked.mapInArrow(route, f"shelf int, id {id_type}, vector array<double>, lists array<int>").checkpoint()
+    asking = dict(routed.groupBy("shelf").count().collect())
+    held_rows = np.bincount(shelves, rows_in)
+    blocks = [(shelf, int(-(-n // MEETING_ROWS)) or 1, -(-asking.get(shelf, 0) // MEETING_ROWS) or 1) for shelf, n in enumerate(held_rows)]
+    cut = F.broadcast(spark.createDataFrame(blocks, "shelf int, parts int, turns int"))  # no more rows than lists
 
     def dealt(frame: DataFrame, own: str, number: str, other: str, others: str, key: str) -> DataFrame:
         """Each row in one block of its own side, and with every block of the other side."""
         block = F.pmod(F.xxhash64(key), F.col(number)).cast("int").alias(own)
-        return frame.join(cut, "list").select(*frame.columns, block, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
+        return frame.join(cut, "shelf").select(*frame.columns, block, F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
 
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
-        out = []
-        if asked.num_rows and held.num_rows:
-            wanted, rows = (_matrix(t.column("vector").combine_chunks(), dims)[1] for t in (asked, held))
-            ids = held.column("ids").combine_chunks()
-            bounds, flat = np.asarray(ids.offsets), ids.values
-            own = asked.column("id").combine_chunks()
-            for start in range(0, len(wanted), WALKERS):
-                some = wanted[start : start + WALKERS]
-                scores = some @ rows.T
-                if len(rows) > k + 1:
-                    last = np.partition(scores, -k - 1, axis=1)[:, -k - 1, None]
-                    query, at = np.nonzero(scores >= last - 1e-12 * np.abs(last))  # also what rounding may have put behind
-                else:
-                    query, at = (x.ravel() for x in np.indices(scores.shape))
-                score = np.einsum("ij,ij->i", some[query], rows[at])  # the same for a pair in every list
-                copies = bounds[at + 1] - bounds[at]
-                pair = np.repeat(np.arange(len(at)), copies)
-                place = np.arange(len(pair)) - np.repeat(np.cumsum(copies) - copies, copies)
-                named = flat.take(pa.array(bounds[at][pair] + place))
-                asker = own.take(pa.array(start + query[pair]))
-                out.append(_best(pa.table({"query_id": asker, "id": named, "score": score[pair]}), query[pair], k))
         id_field = asked.schema.field("id").type
-        schema = pa.schema([("query_id", id_field), ("id", id_field), ("score", pa.float64())])
-        return pa.concat_tables(out).cast(schema) if out else schema.empty_table()
-
-    keys = ["list", "part", "turn"]
-    left = dealt(routed, "turn", "turns", "part", "parts", "id").groupBy(*keys)
-    right = dealt(lists.drop("nearest"), "part", "parts", "turn", "turns", "vector").groupBy(*keys)
-    pairs = left.cogroup(right).applyInArrow(meet, found).repartition("query_id")
-    return pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")).transform(lambda best: _ranked(best, k))
-
-
-def _best(pairs: pa.Table, query: np.ndarray, k: int) -> pa.Table:
-    """The first ``k`` pairs of each query without the query itself."""
-    other = np.asarray(pc.not_equal(pairs["query_id"], pairs["id"]))
-    place = np.asarray(pc.rank(pairs["id"], tiebreaker="dense"))
-    order = np.lexsort((place, -np.asarray(pairs["score"]), query))
-    order = order[other[order]]
-    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    return pairs.take(pa.array(order[rank < k]))
-
-
-def _ranked(best: DataFrame, k: int) -> DataFrame:
+        out = [pa.table({"query_id": pa.array([], id_field), "id": pa.array([], id_field), "score": pa.array([], pa.float64())})]
+        if asked.num_rows and held.num_rows:
+            held = held.sort_by("list")
+            vectors = _matrix(held["vector"].combine_chunks(), dims)[1]
+            names, first = np.unique(np.asarray(held["list"]), return_index=True)
+            ends, ids = np.append(first[1:], held.num_rows), held["ids"].combine_chunks()
+            for start in range(0, asked.num_rows, WALKERS):
+                some = asked.slice(start, WALKERS)
+                wanted, lists = _matrix(some["vector"].combine_chunks(), dims)[1], some["lists"].combine_chunks()
+                asker = np.repeat(np.arange(some.num_rows), np.asarray(lists.value_lengths()))
+                found = [_near(wanted, asker[np.asarray(lists.flatten()) == name], vectors, a, b, k) for name, a, b in zip(names, first, ends)]
+                query, at = (np.concatenate(x) for x in zip(*found))
+                out.append(_best(some["id"].combine_chunks(), ids, wanted, vectors, query, at, k))
+        return pa.concat_tables(out)
+
+    left = dealt(routed, "turn", "turns", "part", "parts", "id").groupBy("shelf", "part", "turn")
+    on_shelves = lists.join(F.broadcast(spark.createDataFrame([(i, int(x)) for i, x in enumerate(shelves)], "list int, shelf int")), "list")
+    right = dealt(on_shelves.drop("nearest"), "part", "parts", "turn", "turns", "vector").groupBy("shelf", "part", "turn")
+    pairs = left.cogroup(right).applyInArrow(meet, f"query_id {id_type}, id {id_type}, score double").repartition("query_id")
+    best = pairs.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def _shelves(rows_in: np.ndarray) -> np.ndarray:
+    """The shelf of each list: neighbouring lists share one while a task can hold them."""
+    shelves, held = np.zeros(len(rows_in), np.int64), 0
+    for at, n in enumerate(rows_in):
+        full = at > 0 and held + n > MEETING_ROWS
+        held = n if full else held + n
+        shelves[at] = (shelves[at - 1] if at else 0) + full
+    return shelves
+
+
+def _near(wanted: np.ndarray, asker: np.ndarray, vectors: np.ndarray, start: int, end: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, vector)`` for the k + 1 best from ``start`` to ``end`` for each asker, and what rounding may have put behind."""
+    scores = wanted[asker] @ vectors[start:end].T
+    last = np.partition(scores, -k - 1, axis=1)[:, -k - 1, None] if end - start > k + 1 else np.full((len(asker), 1), -np.inf)
+    query, at = np.nonzero(scores >= last - 1e-12 * np.abs(last)) if np.isfinite(last).all() else (x.ravel() for x in np.indices(scores.shape))
+    return asker[query], start + at
+
+
+def _best(own: pa.Array, ids: pa.Array, wanted: np.ndarray, vectors: np.ndarray, query: np.ndarray, at: np.ndarray, k: int) -> pa.Table:
+    """Each query's ``k`` best ids other than its own, of vectors that may come from several lists."""
+    score = np.einsum("ij,ij->i", wanted[query], vectors[at])  # the same for a pair in every task
+    starts, copies = np.asarray(ids.offsets)[at], np.asarray(ids.value_lengths())[at]
+    pair = np.repeat(np.arange(len(at)), copies)
+    place = np.arange(len(pair)) - np.repeat(np.cumsum(copies) - copies, copies)
+    named, asker = ids.values.take(pa.array(starts[pair] + place)), own.take(pa.array(query[pair]))
+    query, score, name = query[pair], score[pair], np.asarray(pc.rank(named, tiebreaker="dense"))
+    order = np.lexsort((name, -score, query))
+    _, first = np.unique(np.stack([query, name])[:, order], axis=1, return_index=True)
+    order = order[np.sort(first)]
+    order = order[np.asarray(pc.not_equal(asker, named))[order]]
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    return pa.table({"query_id": asker, "id": named, "score": score}).take(pa.array(order[rank < k]))
