@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.settings import ALS_RANK
-from reelrank.sources.committed import read_committed, write_attempt
+from reelrank.sources.committed import read_slot, write_attempt
 
 _PUBLISHED = T.StructType([T.StructField("path", T.StringType())])
 _MODEL_CLASS = "org.apache.spark.ml.recommendation.ALSModel"
@@ -122,7 +122,7 @@ def publish_model(model: FactorModel, root: str) -> None:
 
 def load_published_model(spark: SparkSession, root: str) -> FactorModel:
     """The current model under ``root``; an error if none was published."""
-    current = read_committed(spark, f"{root}/current", _PUBLISHED).first()
+    current = read_slot(spark, f"{root}/current", _PUBLISHED)
     if current is None:
         raise FileNotFoundError(f"no model was published under {root}")
-    return load_model(spark, current.path)
+    return load_model(spark, current.first().path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.committed import read_committed, write_attempt
+from reelrank.sources.committed import read_slot, write_attempt
 
 
 def publish_table(table: DataFrame, root: str) -> str:
@@ -19,4 +19,5 @@ def publish_table(table: DataFrame, root: str) -> str:
 
 def read_published_table(spark: SparkSession, root: str, schema) -> DataFrame:
     """The current version of a published table (``schema`` without extras)."""
-    return read_committed(spark, root, schema).drop("slot")
+    table = read_slot(spark, root, schema)
+    return spark.createDataFrame([], schema) if table is None else table

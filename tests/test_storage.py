@@ -13,7 +13,7 @@ from table_folders import data_root
 from reelrank.operators.model_checks import InvalidModelError, assert_servable, validate_model
 from reelrank.plans.common import saved_model
 from reelrank.schemas import FLAT_RECS_SCHEMA
-from reelrank.sources.committed import read_committed, write_attempt
+from reelrank.sources.committed import read_committed, read_slot, write_attempt
 from reelrank.sources.messages import read_keyed_messages, write_keyed_messages
 from reelrank.sources.model_store import FactorModel, load_model, save_model
 from reelrank.sources.ratings_csv import scan_ratings_csv
@@ -115,3 +115,25 @@ def test_a_later_version_wins_whatever_the_clock_says(spark, tmp_path, monkeypat
     monkeypatch.setattr("time.time", lambda: 1.0)
     write_attempt(spark.range(5), root)
     assert read_committed(spark, root, spark.range(1).schema).count() == 5
+
+
+def test_outputs_of_one_slot_appear_together_and_alone(spark, tmp_path):
+    root, schema = str(tmp_path / "out"), spark.range(1).schema
+    assert read_slot(spark, root, schema) is None
+    write_attempt({"a": spark.range(2), "b": spark.range(3)}, root, slot=4)
+    write_attempt({"a": spark.range(7), "b": spark.range(8)}, root, slot=12)
+    spark.range(9).write.parquet(f"{root}/a/slot=12/attempt=999")  # written but never committed
+    write_attempt({"a": spark.range(1), "b": spark.range(5)}, root, slot=12)
+    counts = {name: {r.slot: r["count"] for r in read_committed(spark, root, schema, name).groupBy("slot").count().collect()} for name in "ab"}
+    assert counts == {"a": {4: 2, 12: 1}, "b": {4: 3, 12: 5}}
+    assert read_slot(spark, root, schema, 12, "b").count() == 5
+
+
+def test_a_write_opens_only_the_commits_of_its_slot(spark, tmp_path):
+    root = tmp_path / "out"
+    for slot in range(3):
+        write_attempt(spark.range(slot), str(root), slot)
+    for part in (root / "_commits" / "slot=1").glob("part-*"):
+        part.write_bytes(b"no longer readable")
+    write_attempt(spark.range(9), str(root), 2)
+    assert read_slot(spark, str(root), spark.range(1).schema, 2).count() == 9
