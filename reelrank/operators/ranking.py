@@ -77,6 +77,28 @@ def mean_ranking_metrics(per_user: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
+def unbiased_metrics(top_k: DataFrame, relevant: DataFrame, raters: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Share and mean gain of the distinct ``relevant`` pairs that are listed, plain and weighted.
+
+    Popular movies are rated more often and so make up most relevant pairs.
+    A pair's weight is the inverse of its movie's ``n_raters`` plus 1, which
+    makes up for that.  One row; all but ``n_relevant`` are null without pairs.
+    """
+    weight = 1 / (1 + F.coalesce("n_raters", F.lit(0)))
+    listed = top_k.where(F.col("rank") <= k).select("userId", "movieId", "rank")
+    judged = relevant.join(raters, "movieId", "left").join(listed, ["userId", "movieId"], "left").select(
+        weight.alias("weight"),
+        F.when(F.col("rank").isNull(), 0.0).otherwise(1.0).alias("hit"),
+        F.when(F.col("rank").isNull(), 0.0).otherwise(_gain(F.col("rank"))).alias("gain"),
+    )
+    return judged.agg(
+        F.count("*").alias("n_relevant"),
+        F.avg("hit").alias(f"recall_at_{k}"),
+        F.avg("gain").alias(f"gain_at_{k}"),
+        *[F.try_divide(F.sum(F.col("weight") * F.col(c)), F.sum("weight")).alias(f"weighted_{name}_at_{k}") for c, name in (("hit", "recall"), ("gain", "gain"))],
+    )
+
+
 def predicted_items(nested_recs: DataFrame) -> DataFrame:
     """``userId, predicted_items``: the ranked movie ids of each nested list."""
     return nested_recs.select(

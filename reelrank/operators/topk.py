@@ -113,6 +113,9 @@ def best_k(
             cand_s = np.take_along_axis(cand_s, keep, axis=1)
             cand_i = np.take_along_axis(cand_i, keep, axis=1)
         best_s, best_i = cand_s, cand_i
+    # Matrix products round by the shape of the batch; summed pair by pair, a
+    # user and a movie have the same score wherever they meet.
+    best_s = np.where(np.isneginf(best_s), best_s, np.einsum("ukr,ur->uk", items[best_i], users))
     order = np.lexsort((item_ids[best_i], -best_s), axis=-1)
     return np.take_along_axis(best_i, order, axis=1), np.take_along_axis(best_s, order, axis=1)
 

@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.ratings import is_relevant
 from reelrank.functions.requests import decoded_user_id
 from reelrank.operators import ranking, scoring, topk
+from reelrank.operators.confidence import bootstrap_intervals
 from reelrank.operators.frames import combine_rows
 from reelrank.plans import reference_sql as rs
 from reelrank.plans.common import ratings, requests, saved_model
-from reelrank.plans.recommend_jobs import recommend_excluding_rated
+from reelrank.plans.recommend_jobs import RECOMMEND_UNSEEN_SQL, recommend_excluding_rated
 from reelrank.settings import DEFAULT_K
 from reelrank.sources.tables import read_table
 
@@ -127,11 +129,8 @@ def held_out_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Movies that a user had rated before neither compete for the user's list
     nor count as relevant.  One row: evaluated users and mean metrics.
     """
-    before = ratings(spark, tables_dir)
-    known = before.select("userId", "movieId").distinct()
-    later = read_table(spark, tables_dir, "later_ratings").where("userId is not null and movieId is not null")
-    lists = recommend_excluding_rated(saved_model(spark, tables_dir), before, DEFAULT_K)
-    per_user = ranking.user_ranking_metrics(lists, later.join(known, ["userId", "movieId"], "left_anti"))
+    lists = recommend_excluding_rated(saved_model(spark, tables_dir), ratings(spark, tables_dir), DEFAULT_K)
+    per_user = ranking.user_ranking_metrics(lists, _unseen_later_ratings(spark, tables_dir))
     return ranking.mean_ranking_metrics(per_user, DEFAULT_K).select(
         F.col("n_users").alias("n_users_evaluated"),
         F.col("mean_precision_at_10").alias("precision_at_10"),
@@ -139,6 +138,39 @@ def held_out_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def metric_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE, Precision@10 and NDCG@10 of the saved model on later ratings, each with a 95% interval.
+
+    The interval shows how the metric would vary if other users had been
+    observed.  Metrics that no user has a value for get a row with nulls.
+    """
+    model, before, later = saved_model(spark, tables_dir), ratings(spark, tables_dir), _unseen_later_ratings(spark, tables_dir)
+    error = F.pow(F.col("rating").cast("double") - F.col("prediction"), F.lit(2))
+    errors = scoring.scored_usable(later, model).groupBy("userId").agg(F.sum(error).alias("total"), F.count("*").alias("weight"))
+    ranked = ranking.user_ranking_metrics(recommend_excluding_rated(model, before, DEFAULT_K), later)
+    names = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("total")) for m in ("precision_at_10", "ndcg_at_10")])
+    per_user = ranked.select("userId", F.explode(names).alias("m")).select("m.metric", "userId", "m.total", F.lit(1).alias("weight"))
+    intervals = bootstrap_intervals(errors.select(F.lit("rmse").alias("metric"), "userId", "total", "weight").unionByName(per_user))
+    metrics = spark.createDataFrame([("rmse",), ("precision_at_10",), ("ndcg_at_10",)], "metric string")
+    root = [F.when(F.col("metric") == "rmse", F.sqrt(c)).otherwise(F.col(c)).alias(c) for c in ("value", "low", "high")]
+    return metrics.join(intervals, "metric", "left").select("metric", F.coalesce("n_users", F.lit(0)).alias("n_users"), *root)
+
+
+def unbiased_ranking_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's top 10 on later ratings, also as if every movie were equally likely to be rated."""
+    model, before = saved_model(spark, tables_dir), ratings(spark, tables_dir)
+    relevant = _unseen_later_ratings(spark, tables_dir).where(is_relevant()).select("userId", "movieId").distinct()
+    known = relevant.join(model.user_factors.select(F.col("id").alias("userId")), "userId", "left_semi")
+    raters = before.where("userId is not null").groupBy("movieId").agg(F.count_distinct("userId").alias("n_raters"))
+    return ranking.unbiased_metrics(recommend_excluding_rated(model, before, DEFAULT_K), known, raters)
+
+
+def _unseen_later_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later ratings of movies that the user hadn't rated before."""
+    later = read_table(spark, tables_dir, "later_ratings").where("userId is not null and movieId is not null")
+    return later.join(ratings(spark, tables_dir).select("userId", "movieId").distinct(), ["userId", "movieId"], "left_anti")
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs above
 # return; the test suite compares each job with its statement.
 
@@ -222,3 +254,18 @@ SELECT
   (SELECT count(*) FROM saved_user_factors WHERE id NOT IN (SELECT id FROM ru)) AS n_factor_users_without_ratings,
   (SELECT count(*) FROM saved_item_factors WHERE id NOT IN (SELECT id FROM rm)) AS n_factor_movies_without_ratings
 """
+
+UNBIASED_RANKING_METRICS_SQL = f"""
+WITH lists AS ({RECOMMEND_UNSEEN_SQL}),
+relevant AS (
+  SELECT DISTINCT userId, movieId FROM later_ratings
+  WHERE rating >= 4.0 AND userId IN (SELECT id FROM saved_user_factors) AND movieId IS NOT NULL
+    AND (userId, movieId) NOT IN (SELECT (userId, movieId) FROM movie_ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL)),
+raters AS (SELECT movieId, count(DISTINCT userId) AS n FROM movie_ratings GROUP BY movieId),
+gained AS (
+  SELECT 1.0::DOUBLE / (1 + coalesce(n, 0)) AS weight, (l.rank IS NOT NULL)::INT AS hit, coalesce(1 / log2(l.rank + 1), 0) AS gain
+  FROM relevant r LEFT JOIN raters USING (movieId) LEFT JOIN lists l ON l.userId = r.userId AND l.movieId = r.movieId)
+SELECT count(*) AS n_relevant, avg(hit) AS recall_at_10, avg(gain) AS gain_at_10,
+       sum(weight * hit) / sum(weight) AS weighted_recall_at_10, sum(weight * gain) / sum(weight) AS weighted_gain_at_10
+FROM gained
+"""

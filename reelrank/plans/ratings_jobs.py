@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_usable
-from reelrank.operators import cleaning
+from reelrank.operators import cleaning, shifts
 from reelrank.operators.catalog import movie_genres
 from reelrank.operators.frames import attach_totals
 from reelrank.operators.popularity import popular_movies
+from reelrank.operators.sketches import activity_report, daily_summaries, merge_summaries
 from reelrank.plans.common import movies, ratings
 from reelrank.settings import DEFAULT_K, scratch_path
 from reelrank.sources.rec_table import publish_table, read_published_table
@@ -180,6 +181,21 @@ def popular_items(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> D
     return popular_movies(ratings(spark, tables_dir), k)
 
 
+def rating_sketch_rollup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Daily activity of the service, from stored summaries that new ratings are merged into."""
+    root = root or scratch_path(spark, "daily-summaries")
+    known = daily_summaries(ratings(spark, tables_dir))
+    publish_table(known, root)
+    new = daily_summaries(read_table(spark, tables_dir, "later_ratings"))
+    publish_table(merge_summaries(read_published_table(spark, root, known.schema), new), root)
+    return activity_report(read_published_table(spark, root, known.schema))
+
+
+def rating_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each movie's ratings moved to a new level."""
+    return shifts.rating_shift_points(ratings(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs above
 # return; the test suite compares each job with its statement.
 

@@ -9,6 +9,7 @@ from reelrank.functions.responses import response_value
 from reelrank.operators import ranking, topk
 from reelrank.operators.approx import approx_top_k
 from reelrank.operators.catalog import movie_genres
+from reelrank.operators.diversity import diversified_top_k
 from reelrank.operators.frames import attach_totals
 from reelrank.plans import reference_sql as rs
 from reelrank.plans.common import decoded_requests, links, movies, ratings, saved_model
@@ -83,6 +84,12 @@ def approx_recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_top_k(model.user_factors, model.item_factors, DEFAULT_K)
 
 
+def diversified_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies per saved user that suit the user and aren't all alike."""
+    model = saved_model(spark, tables_dir)
+    return diversified_top_k(model.user_factors, model.item_factors, DEFAULT_K)
+
+
 def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten movies most like each movie, by the angle between their factors.
 

@@ -12,6 +12,16 @@ RATINGS_CSV_SCHEMA = T.StructType(
     ]
 )
 
+# Ratings as the application sends them, before any export.
+LATER_RATINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("userId", T.LongType(), True),
+        T.StructField("movieId", T.LongType(), True),
+        T.StructField("rating", T.FloatType(), True),
+        T.StructField("timestamp", T.LongType(), True),
+    ]
+)
+
 # A record of the request topic, with the columns a Kafka source delivers.
 REQUEST_RECORD_SCHEMA = T.StructType(
     [

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.settings import ALS_RANK
-from reelrank.sources.committed import read_slot, write_attempt
+from reelrank.sources.committed import attempt_number, newest_attempt, read_slot, write_attempt
 
 _PUBLISHED = T.StructType([T.StructField("path", T.StringType())])
 _MODEL_CLASS = "org.apache.spark.ml.recommendation.ALSModel"
@@ -110,19 +110,28 @@ def load_model(spark: SparkSession, path: str) -> FactorModel:
     return FactorModel.from_als(als)
 
 
-def publish_model(model: FactorModel, root: str) -> None:
+def publish_model(model: FactorModel, root: str) -> int:
     """Save ``model`` beside the earlier ones under ``root`` and make it the current one.
 
-    Readers get the earlier model or this one, never parts of both.
+    Readers get the earlier model or this one, never parts of both.  Returns
+    the new version: 1 for the first model.  Earlier versions stay readable.
     """
     path = f"{root}/model-{uuid.uuid4().hex[:12]}"
     save_model(model, path)
-    write_attempt(model.user_factors.sparkSession.createDataFrame([(path,)], _PUBLISHED), f"{root}/current")
+    label = write_attempt(model.user_factors.sparkSession.createDataFrame([(path,)], _PUBLISHED), f"{root}/current")
+    return attempt_number(label) + 1
 
 
-def load_published_model(spark: SparkSession, root: str) -> FactorModel:
-    """The current model under ``root``; an error if none was published."""
-    current = read_slot(spark, f"{root}/current", _PUBLISHED)
+def published_version(spark: SparkSession, root: str) -> int:
+    """The version of the current model under ``root``; 0 if none was published."""
+    newest = newest_attempt(spark, f"{root}/current")
+    return attempt_number(newest) + 1 if newest else 0
+
+
+def load_published_model(spark: SparkSession, root: str, version: int | None = None) -> FactorModel:
+    """The current model under ``root``, or an earlier version of it; an error if there is none."""
+    number = None if version is None else version - 1
+    current = read_slot(spark, f"{root}/current", _PUBLISHED, number=number)
     if current is None:
-        raise FileNotFoundError(f"no model was published under {root}")
+        raise FileNotFoundError(f"no model was published under {root}" + (f" as version {version}" if version else ""))
     return load_model(spark, current.first().path)
