@@ -17,12 +17,22 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Code points that a task turns into arrays at once; a longer text goes alone.
 BLOCK_CHARS = 2_000_000
 
+# Texts that a task turns into other things at a time.
+PART_ROWS = 500
+
 
 def raw_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null counts as the empty text."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that what is made of them takes little memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
+
+
 def text_array(values: list[bytes | None]) -> pa.Array:
     """A string column from UTF-8 bytes."""
     return pa.array(values, pa.binary()).view(pa.string())
@@ -58,9 +68,8 @@ def add_columns(
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = [batch.column(i) for i in kept] + compute(batch)
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        for batch in small_parts(batches):
+            columns = [batch.column(i) for i in kept] + compute(batch)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return docs.mapInArrow(run, schema)

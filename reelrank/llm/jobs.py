@@ -99,21 +99,31 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def list_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of them only one owner has."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return secret_spans(read_table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+
+
+def secret_spans(docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs``, also where ids are missing or repeat: its credentials as counts, hash and list."""
+    # Rows with the same id and text have the same spans, which are collected as a set.
+    row_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+    docs = docs.withColumn("row_key", row_key)
     kind_order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
-    span = F.struct("start", kind_order.alias("order"), "kind", "end")
-    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS[:3]]
-    owned = F.count_if(F.col("verdict") == "owner_specific").alias("n_owner_specific")
-    found = scan_secrets(docs).groupBy("id").agg(*counts, owned, F.array_sort(F.collect_list(span)).alias("found"))
+    span = F.struct("start", kind_order.alias("order"), "kind", "end", (F.col("verdict") == "owner_specific").alias("owned"))
+    found = scan_secrets(docs, id_col="row_key").groupBy("id").agg(F.array_sort(F.collect_set(span)).alias("found"))
+    rows = docs.join(found.withColumnRenamed("id", "row_key"), "row_key", "left").withColumn("found", F.coalesce("found", F.array()))
 
     def listed(spans) -> F.Column:
-        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
-        return F.coalesce(F.array_join(parts, ","), F.lit(""))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(field: str, value) -> F.Column:
+        return F.size(F.filter("found", lambda s: s[field] == value)).cast("long")
 
-    base = F.filter("found", lambda s: s["order"] <= 3)
-    zero = [F.coalesce(f"n_{c}", F.lit(0)).alias(f"n_{c}") for c in (*KINDS[:3], "owner_specific")]
-    return docs.select("doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", *zero[:3], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), zero[3]
+    return rows.select(
+        "doc_id",
+        *[number("kind", kind).alias(f"n_{kind}") for kind in KINDS[:3]],
+        F.sha2(listed(F.filter("found", lambda s: s["order"] <= 3)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        number("owned", True).alias("n_owner_specific"),
     )
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,15 +32,38 @@ END_OF_DOCUMENT = 0
 # Cost of a token by itself, and of each pair of tokens that attend to each other.
 TOKEN_COST, PAIR_COST = 1.0, 1.0 / 512
 # Tokens that a task packs at a time.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
+# White space as the split pattern sees it, in runs too long for it to search through.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_RUN = 10_000
+LONG_BLANK = re.compile(rf"(?<![{SPACE}])[{SPACE}]{{{LONG_RUN},}}+(?=(.?))", re.DOTALL)
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_tokenizer(path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from a file of ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text.
+
+    The split pattern makes one piece of a run of white space, except that the
+    last character before a word goes with what follows.  It can't look through
+    very long runs, so these are cut out first in the same way.
+    """
+    encode = load_tokenizer(path).encode_to_numpy
+    if len(text) < LONG_RUN:
+        return encode(text, allowed_special="all")
+    ids, done = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - bool(run[1])
+        ids.append(encode(text[done : run.start()], allowed_special="all"))
+        ids.append(load_tokenizer(path, r"\s+").encode_to_numpy(text[run.start() : end]))
+        done = end
+    return np.concatenate([*ids, encode(text[done:], allowed_special="all")])
 
 
 def assign_pieces(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -88,6 +112,7 @@ def pack_documents(
     worker reads; variables such as ``$TOKENIZER_DIR`` are resolved there.
     Each document's ids are followed by id 0, so a null or empty text is that
     id alone.  Where a text spells out a special token, it gets that token's id.
+    Rows are packed one by one, whether or not their ids or texts repeat.
 
     Returns one row per piece: ``id``, ``start`` (the document's tokens before
     the piece), ``length``, ``ids binary`` (32-bit little-endian), ``doc_tokens``,
@@ -96,16 +121,16 @@ def pack_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(os.path.expandvars(tokenizer)).encode_to_numpy
+        path = os.path.expandvars(tokenizer)
         end = np.array([END_OF_DOCUMENT], np.uint32)
         next_sequence = TaskContext.get().partitionId() << 40
 
-        def flush(ids: list[pa.Array], tokens: list[np.ndarray]) -> pa.RecordBatch:
+        def flush(ids: list, tokens: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal next_sequence
             doc, start, length, sequence, offset = np.array(assign_pieces([len(t) for t in tokens], capacity)).T
             parts = [tokens[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length)]
             columns = [
-                pa.concat_arrays(ids).take(pa.array(doc)),
+                pa.array(ids, id_field).take(pa.array(doc)),
                 pa.array(start),
                 pa.array(length),
                 pa.array(parts, pa.binary()),
@@ -116,11 +141,13 @@ def pack_documents(
             next_sequence += int(sequence.max()) + 1
             return pa.RecordBatch.from_arrays(columns, names=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        ids, tokens, held = [], [], 0
+        # Plain values: a slice of a batch would keep all of its texts in memory.
+        ids, tokens, held, id_field = [], [], 0, None
         for batch in batches:
-            for i, text in enumerate(batch.column(1)):
-                tokens.append(np.concatenate([encode(text.as_py() or "", allowed_special="all"), end]))
-                ids.append(batch.column(0).slice(i, 1))
+            id_field = batch.schema.field(0).type
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                tokens.append(np.concatenate([token_ids(text.as_py() or "", path), end]))
+                ids.append(doc)
                 held += len(tokens[-1])
                 if held >= BLOCK_TOKENS:
                     yield flush(ids, tokens)

@@ -181,7 +181,7 @@ def judge_quality(
     A null text counts as empty and fails.  Null languages and sources form
     groups of their own; groups too small for an estimate are pooled by
     language, then over the corpus.  Columns with the names of added ones are
-    replaced.
+    replaced, and others named ``group``, ``center`` or ``precision`` left out.
     """
     at = docs.columns.index(text_col)
 
@@ -192,7 +192,7 @@ def judge_quality(
     fields = [StructField(c, LongType()) for c in COUNTS] + [StructField("vector", ArrayType(DoubleType()))]
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     # Written once, without the texts: every step below reads it again.
-    measured = add_columns(docs, fields, compute, (text_col,)).withColumn("base_failed", failed).checkpoint()
+    measured = add_columns(docs, fields, compute, (text_col, *{"group", "center", "precision"} - {language_col, source_col})).withColumn("base_failed", failed).checkpoint()
     passed = _with_groups(measured.where("not base_failed"), language_col, source_col, min_group_rows).checkpoint()
     limit = chi_square_quantile(len(LEAST_SPREAD), 1 - false_rejects)
     distance = squared_distance(len(LEAST_SPREAD))

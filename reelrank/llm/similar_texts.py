@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrow_text import raw_texts
+from reelrank.llm.arrow_text import raw_texts, small_parts
 from reelrank.llm.components import connected_components
 from reelrank.operators.frames import broadcast_if_bounded
 
@@ -256,7 +256,7 @@ def _copies_first(docs: DataFrame, id_col: str, text_col: str, width: int) -> Da
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = [shingle_set(t, width) for t in raw_texts(batch.column(1))]
             marks = [np.array([_mix(s, 1).sum(), _mix(s, 2).sum()], np.uint64).tobytes() if len(s) else None for s in sets]
             points = pa.array([count_groups(s).tobytes() for s in sets], pa.binary())
@@ -289,7 +289,7 @@ def link_similar(
     light = 3 if width < 5 else 1  # short shingles of common words meet by chance
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = [shingle_set(t, width) for t in raw_texts(batch.column(1))]
             found = [group_keys(s, percent, light) if len(s) * (100 - percent) >= percent - 1 else s[:0] for s in sets]
             rows = np.repeat(np.arange(len(found)), [len(k) for k in found])
@@ -311,7 +311,7 @@ def link_similar(
     families = connected_components(link_within(points, percent, verify=False))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             sets = [shingle_set(t, width).tobytes() for t in raw_texts(batch.column(2))]
             columns = [*batch.columns[:2], pa.array(sets, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["meeting", "id", "content"])
