@@ -24,7 +24,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``unwanted``; rows without an id stay."""
+    """``docs`` without the ids of ``unwanted``: all rows with such an id go, and rows without an id stay."""
     ids = unwanted.select("doc_id").distinct().checkpoint()  # found once, then counted and joined
     return docs.join(broadcast_if_bounded(ids, 16, MAX_BROADCAST_BYTES), "doc_id", "left_anti")
 
@@ -41,7 +41,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     A document that loses all its lines held nothing of its own, and goes too.
     """
     kept = drop_repeated_lines(docs, min_docs=10, keep_first=True).where("n_dropped < n_lines")
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
