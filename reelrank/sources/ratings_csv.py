@@ -25,13 +25,13 @@ def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_ratings_csv(ratings: DataFrame, path: str) -> None:
-    """Write ratings as headered UTF-8 CSV: nulls as empty fields, NaN as ``NaN``."""
+def write_ratings_csv(ratings: DataFrame, path: str, null_text: str = "") -> None:
+    """Write ratings as headered UTF-8 CSV: nulls as ``null_text``, NaN as ``NaN``."""
     (
         ratings.select("userId", "movieId", "rating", "timestamp")
         .write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .option("nullValue", "")
+        .option("nullValue", null_text)
         .csv(path)
     )

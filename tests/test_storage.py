@@ -16,7 +16,7 @@ from reelrank.schemas import FLAT_RECS_SCHEMA
 from reelrank.sources.committed import read_committed, read_slot, write_attempt
 from reelrank.sources.messages import read_keyed_messages, write_keyed_messages
 from reelrank.sources.model_store import FactorModel, load_model, save_model
-from reelrank.sources.ratings_csv import scan_ratings_csv
+from reelrank.sources.ratings_csv import scan_ratings_csv, write_ratings_csv
 from reelrank.sources.rec_table import publish_table, read_published_table
 
 
@@ -137,3 +137,10 @@ def test_a_write_opens_only_the_commits_of_its_slot(spark, tmp_path):
         part.write_bytes(b"no longer readable")
     write_attempt(spark.range(9), str(root), 2)
     assert read_slot(spark, str(root), spark.range(1).schema, 2).count() == 9
+
+
+def test_nulls_written_as_text_read_back_as_nulls(spark, tmp_path):
+    rows = [(1, None, 4.0, 5), (None, 2, None, None), (3, 4, float("nan"), 6)]
+    table = spark.createDataFrame(rows, "userId int, movieId int, rating float, timestamp long")
+    write_ratings_csv(table, str(tmp_path / "csv"), null_text="N/A")
+    assert sorted(map(str, scan_ratings_csv(spark, str(tmp_path / "csv")).collect())) == sorted(map(str, table.collect()))
