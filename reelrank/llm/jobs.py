@@ -91,10 +91,10 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled as good and not toxic, and the verdict."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    marked = docs.join(broadcast_if_bounded(good, 16, MAX_BROADCAST_BYTES), "doc_id", "left")
-    judged = judge_by_perplexity(marked.withColumn("good", F.coalesce("good", F.lit(False))), "good")
-    return judged.select("doc_id", "lang", "perplexity", "limit", "kept")
+    good = F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(good)
+    judged = judge_by_perplexity(docs.join(broadcast_if_bounded(labels, 16, MAX_BROADCAST_BYTES), "doc_id", "left"), "good")
+    return judged.select("doc_id", "lang", "perplexity", "limit", "contrast", "contrast_limit", "kept")
 
 
 def list_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
