@@ -35,15 +35,20 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_bounded(df: DataFrame, row_bytes: int, max_bytes: int) -> DataFrame:
-    """``df`` marked for broadcast when its counted size fits ``max_bytes``.
+def broadcast_if_bounded(df: DataFrame, row_bytes: int | Column, max_bytes: int) -> DataFrame:
+    """``df`` marked for broadcast when its size fits ``max_bytes``.
 
     The size is proven, not estimated: the rows are counted (a metadata read
     for a plain Parquet table) and multiplied by the fixed width of a row.
+    Where rows hold texts or arrays, ``row_bytes`` is an expression of a row's
+    width, and the widths are added up.
     Beyond the bound the frame is returned unmarked and the join shuffles.
     """
-    n = df.count()
-    return F.broadcast(df) if n * row_bytes <= max_bytes else df
+    if isinstance(row_bytes, Column):
+        size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    else:
+        size = df.count() * row_bytes
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def top_n_per_group(
