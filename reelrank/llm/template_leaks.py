@@ -7,6 +7,10 @@ window is then held against the whole item, past words added or left out: most
 of the template must agree, and each value of the item must have become one and
 the same value throughout.
 
+In scripts written without spaces each character counts as a word.  They have no
+capitals, so names there are ordinary words, and a changed name uses up part of
+what may differ.
+
 Only DataFrame functions are used.
 """
 
@@ -23,7 +27,10 @@ from reelrank.operators.frames import broadcast_if_bounded
 NUMBER, NAME, UNIT = "#", "@", "%"
 UNITS = """mm cm m km ft mi mg g kg lb oz ml l s min h hr hrs ms minute minutes hour hours day days week weeks
     meter meters metre metres mile miles gram grams pound pounds liter liters litre litres dollar dollars euro euros
-    cent cents percent""".split()
+    cent cents percent inch inches foot feet yard yards second seconds month months year years ton tons tonne tonnes
+    gallon gallons degree degrees""".split()
+# Scripts written without spaces between words.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 WINDOW = 5
 # Words of a window that aren't placeholders; fewer tell nothing.
 MIN_LITERALS = 3
@@ -38,14 +45,18 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _words(text: Column) -> Column:
-    """Words and numbers separated by single blanks; points and commas stay inside numbers."""
-    gap = r"(?:[^\p{L}\p{M}\p{N}.,]|[.,](?![0-9])|(?<![0-9])[.,])+"
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), gap, " "))
+    """Words and numbers separated by single blanks; points and commas stay inside numbers.
+
+    A character of an unspaced script is a word, with the marks that follow it.
+    """
+    character = rf"([{UNSPACED}&&[\p{{L}}]]\p{{M}}*+)"
+    gap = r"(?:[^\p{L}\p{M}\p{N}.,]|[.,](?!\p{Nd})|(?<!\p{Nd})[.,])+"
+    return F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), character, " $1 "), gap, " "))
 
 
 def _template(words: Column) -> Column:
     """``words`` with placeholders, in lower case; the number of words stays the same."""
-    numbers = F.regexp_replace(words, r"(?<![^ ])[0-9][^ ]*", NUMBER)
+    numbers = F.regexp_replace(words, r"(?<![^ ])\p{Nd}[^ ]*", NUMBER)
     names = F.lower(F.regexp_replace(numbers, r"(?<![^ ])\p{Lu}\p{Ll}+(?![^ ])", NAME))
     return F.regexp_replace(names, rf"(?<![^ ])(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
 
@@ -58,6 +69,12 @@ def _with_words(table: DataFrame, id_col: str, text_col: str, name: str) -> Data
     )
 
 
+def _width_of_item() -> Column:
+    """Bytes that an item's words and template take: each word is padded to 8 bytes and has a place of 8 bytes."""
+    arrays = ("item_words", "item_template")
+    return 128 + sum(F.octet_length(F.array_join(name, " ")) + 16 * F.size(name) for name in arrays)
+
+
 def _window(template: str, at: str) -> Column:
     """A hash of the ``WINDOW`` words from ``at`` on."""
     return F.xxhash64(*[F.get(template, F.col(at) + i) for i in range(WINDOW)])
@@ -181,7 +198,7 @@ def find_leaks(
     beside = met.groupBy("doc_id", "item_id", "shift").agg(*parts)
     present = F.size(F.filter("item_template", lambda word: F.array_contains("doc_template", word)))
     return (
-        beside.join(broadcast_if_bounded(items, 4096, MAX_BROADCAST_BYTES), "item_id")
+        beside.join(broadcast_if_bounded(items, _width_of_item(), MAX_BROADCAST_BYTES), "item_id")
         .withColumn("n_words", F.size("item_template"))
         .where(present >= min_share * F.col("n_words"))
         .select("*", _once(_turns(drift), "turns"))
