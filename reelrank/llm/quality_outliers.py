@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
 from reelrank.llm.arrow_text import WHITE_SPACE, add_columns, raw_texts
+from reelrank.operators.frames import broadcast_if_bounded
 
 SYMBOLS = b"#*$%&|<>"
 LATER_BYTES = bytes(range(0x80, 0xC0))  # bytes that continue a code point
@@ -45,6 +46,8 @@ STEPS = 3
 MIN_GROUP_ROWS = 100
 # Chance that an ordinary document lies beyond the limit.
 FALSE_REJECTS = 1e-6
+# Tables with a row for each group up to this size are sent to all tasks, so that no group meets in one task.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -90,6 +93,12 @@ def squared_distance(dims: int) -> Column:
     return F.expr(f"aggregate(sequence(0, {dims * dims - 1}), 0D, (total, k) -> total + {term})")
 
 
+def _per_group(table: DataFrame, *names: str) -> DataFrame:
+    """``table``, stored and marked for broadcast if it is small; ``names`` are its texts."""
+    stored = table.checkpoint()
+    return broadcast_if_bounded(stored, 256 + sum(F.coalesce(F.octet_length(name), F.lit(0)) for name in names), MAX_BROADCAST_BYTES)
+
+
 def fit_usual(points: DataFrame, least_spread: tuple[float, ...] = LEAST_SPREAD, steps: int = STEPS) -> DataFrame:
     """Robust centre and precision of ``vector`` for each ``group``.
 
@@ -126,23 +135,21 @@ def fit_usual(points: DataFrame, least_spread: tuple[float, ...] = LEAST_SPREAD,
     upper = np.triu_indices(dims)
     products = [F.expr(f"sum(vector[{i}] * vector[{j}])") for i, j in zip(*upper)]
     for _ in range(steps):
-        model = model.checkpoint()
-        placed = points.join(model, "group").select("group", "vector", distance.alias("distance"))
-        # Stored before the join, so that a very large group can be split over tasks.
-        limits = placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit")).checkpoint()
+        placed = points.join(_per_group(model, "group"), "group").select("group", "vector", distance.alias("distance"))
+        limits = placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("limit"))
         moments = (
-            placed.join(limits, "group")
+            placed.join(_per_group(limits, "group"), "group")
             .where("distance <= limit")
             .groupBy("group")
             .agg(F.count("*").alias("n"), F.array(*sums).alias("sums"), F.array(*products).alias("products"))
         )
         model = moments.mapInPandas(invert, "group string, center array<double>, precision array<double>")
-    model = model.checkpoint()
+    model = _per_group(model, "group")
     # The central part understates the spread; the median distance gives the scale back.
     median = F.percentile_approx(distance, 0.5) / chi_square_quantile(dims, 0.5)
     scales = points.join(model, "group").groupBy("group").agg(F.greatest(median, F.lit(1.0)).alias("scale"))
     scaled = F.transform("precision", lambda p: p / F.col("scale"))
-    return model.join(scales, "group").select("group", "center", scaled.alias("precision")).checkpoint()
+    return model.join(scales, "group").select("group", "center", scaled.alias("precision"))
 
 
 def _with_groups(points: DataFrame, language_col: str, source_col: str, min_rows: int) -> DataFrame:
@@ -157,7 +164,7 @@ def _with_groups(points: DataFrame, language_col: str, source_col: str, min_rows
         .otherwise("[]")
     )
     groups = fine.join(wide, "__wide", "left").select("__fine", group.alias("group"))
-    return named.join(groups, "__fine").drop("__fine", "__wide")
+    return named.join(_per_group(groups, "__fine", "group"), "__fine").drop("__fine", "__wide")
 
 
 def judge_quality(
@@ -196,7 +203,7 @@ def judge_quality(
     passed = _with_groups(measured.where("not base_failed"), language_col, source_col, min_group_rows).checkpoint()
     limit = chi_square_quantile(len(LEAST_SPREAD), 1 - false_rejects)
     distance = squared_distance(len(LEAST_SPREAD))
-    judged = passed.join(fit_usual(passed.select("group", "vector")), "group").withColumn("distance", distance)
+    judged = passed.join(_per_group(fit_usual(passed.select("group", "vector")), "group"), "group").withColumn("distance", distance)
     out = judged.withColumn("kept", F.col("distance") <= limit).drop("group", "center", "precision")
     rejected = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double")).withColumn("kept", F.lit(False))
     return out.unionByName(rejected).drop("vector")
