@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def _words(text: Column) -> Column:
 
     A character of an unspaced script is a word, with the marks that follow it.
     """
-    character = rf"([{UNSPACED}&&[\p{{L}}]]\p{{M}}*+)"
+    # The range comes first, since it rules out most characters without a look at their script.
+    character = rf"([\x{{0E00}}-\x{{3FFFF}}&&[{UNSPACED}]&&[\p{{L}}]]\p{{M}}*+)"
     gap = r"(?:[^\p{L}\p{M}\p{N}.,]|[.,](?!\p{Nd})|(?<!\p{Nd})[.,])+"
     return F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), character, " $1 "), gap, " "))
 
@@ -58,7 +60,9 @@ def _template(words: Column) -> Column:
     """``words`` with placeholders, in lower case; the number of words stays the same."""
     numbers = F.regexp_replace(words, r"(?<![^ ])\p{Nd}[^ ]*", NUMBER)
     names = F.lower(F.regexp_replace(numbers, r"(?<![^ ])\p{Lu}\p{Ll}+(?![^ ])", NAME))
-    return F.regexp_replace(names, rf"(?<![^ ])(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
+    # Grouped by first letter, so that most words are told apart from all units at once.
+    units = [f"{first}(?:{'|'.join(unit[1:] for unit in own)})" for first, own in groupby(sorted(UNITS), lambda unit: unit[0])]
+    return F.regexp_replace(names, rf"(?<![^ ])(?:{'|'.join(units)})(?![^ ])", UNIT)
 
 
 def _with_words(table: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
