@@ -6,6 +6,8 @@ import json
 
 from reelrank.functions.requests import decoded_user_id
 from reelrank.functions.responses import response_value
+from reelrank.operators import serving
+from reelrank.operators.topk import TopKScorer
 
 # Made-up payloads covering valid, malformed and borderline requests.
 PAYLOADS = [
@@ -69,3 +71,15 @@ def test_response_scores_print_as_double_or_float(spark):
     assert row.d == '{"userId":31,"recommendations":[{"movieId":8,"rating":2.5},{"movieId":77,"rating":3.0999999046325684}]}'
     assert row.f == '{"userId":31,"recommendations":[{"movieId":8,"rating":2.5},{"movieId":77,"rating":3.1}]}'
     assert json.loads(row.d)["recommendations"][1]["rating"] == 3.0999999046325684
+
+
+def test_each_asking_user_is_scored_once(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "id bigint, features array<float>")
+    items = spark.createDataFrame([(10, [4.0, 1.0]), (20, [2.0, 3.0])], "id bigint, features array<float>")
+    asked = [1, 2, 9, None] * 50
+    decoded = spark.createDataFrame([(0, i, user) for i, user in enumerate(asked)], "partition int, offset bigint, userId int").repartition(8)
+    scorer = TopKScorer(items, 10)
+    assert sorted(r.userId for r in serving.lists_of_askers(decoded, users, scorer).collect()) == [1, 2]
+    got = {(r.offset, r.rank): (r.userId, r.movieId, r.rating) for r in serving.answer_records(decoded, users, scorer).collect()}
+    lists = {1: [(10, 4.0), (20, 2.0)], 2: [(20, 3.0), (10, 1.0)]}
+    assert got == {(i, rank): (user, *entry) for i, user in enumerate(asked) for rank, entry in enumerate(lists.get(user, []), 1)}
