@@ -11,7 +11,7 @@ import pytest
 
 from table_folders import data_root, duck_for
 from reelrank.operators.confidence import bootstrap_intervals
-from reelrank.operators.diversity import diversified_top_k
+from reelrank.operators.diversity import Catalog, diversified_top_k, fill_places
 from reelrank.operators.ranking import unbiased_metrics
 from reelrank.operators.shifts import rating_shift_points
 from reelrank.plans import evaluation_jobs, ratings_jobs
@@ -81,6 +81,20 @@ def test_diverse_lists_equal_a_greedy_loop(spark, max_bytes):
             assert like is None or math.isclose(like, alike, abs_tol=1e-5)
 
 
+def test_large_catalogs_are_not_searched_again_for_every_place(monkeypatch):
+    rng = np.random.default_rng(6)
+    items = rng.gamma(0.5, 1, (9000, 8))
+    items[5000:5040], items[7] = items[0], 0
+    users = np.vstack([rng.gamma(1, 1, (30, 8)), np.zeros(8), np.full(8, 1e-9)])
+    looks, look = [], Catalog.candidates
+    monkeypatch.setattr(Catalog, "candidates", lambda self, shares, listed: looks.append(len(shares)) or look(self, shares, listed))
+    found, expected = Catalog(items).fill_lists(users, 10), fill_places(users, items, 10)
+    assert (found[0] == expected[0]).all()
+    for ours, theirs in zip(found[1:3], expected[1:3]):
+        np.testing.assert_allclose(ours, theirs, atol=1e-9)
+    assert sum(looks) < 6 * len(users)
+
+
 def test_weights_undo_a_planted_preference_for_popular_movies(spark):
     # Movie 1 has 99 raters and is always listed; movie 2 has 9 and is listed for one user in ten.
     relevant = spark.createDataFrame([(u, 1) for u in range(100)] + [(u, 2) for u in range(10)], "userId long, movieId long")
