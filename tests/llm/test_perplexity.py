@@ -19,8 +19,8 @@ def discounts(counts):
     """What is taken off each count."""
     n = [max(1, sum(c == i for c in counts)) for i in range(1, 5)]
     y = n[0] / (n[0] + 2 * n[1])
-    two, more = (min(i, max(0.1, i - (i + 1) * y * n[i] / n[i - 1])) for i in (2, 3))
-    return lambda c: 0 if c == 0 else 1 if c == 1 else two if c == 2 else more
+    off = [0, *(min(i, max(0.1, i - (i + 1) * y * n[i] / n[i - 1])) for i in (1, 2, 3))]
+    return lambda c: off[min(c, 3)]
 
 
 class PlainModel:
