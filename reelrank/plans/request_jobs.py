@@ -9,7 +9,7 @@ from reelrank.operators import request_log, serving
 from reelrank.operators.popularity import popular_movies
 from reelrank.operators.topk import TopKScorer
 from reelrank.plans import reference_sql as rs
-from reelrank.plans.common import decoded_requests, ratings, requests, saved_model
+from reelrank.plans.common import decoded_requests, ratings, requests, saved_model, stored_requests
 
 
 def decode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,24 +84,8 @@ def serve_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     popularity list (``rating`` null) for the others."""
     model = saved_model(spark, tables_dir)
     scorer = TopKScorer(model.item_factors)
-    decoded = decoded_requests(spark, tables_dir)
-    from_model = serving.answer_records(decoded, model.user_factors, scorer).withColumn(
-        "source", F.lit("model")
-    )
-    known = model.user_factors.select(F.col("id").alias("userId"))
-    unknown = decoded.where(F.col("userId").isNotNull()).select("partition", "offset", F.col("userId").cast("bigint").alias("userId")).join(
-        known, "userId", "left_anti"
-    )
-    # The popularity list has at most k rows, so broadcasting it is bounded.
-    popular = popular_movies(ratings(spark, tables_dir)).select(
-        "rank", "movieId", F.lit(None).cast("float").alias("rating"), F.lit(1).alias("_one")
-    )
-    from_popular = (
-        unknown.withColumn("_one", F.lit(1))
-        .join(F.broadcast(popular), "_one")
-        .select("partition", "offset", "userId", "rank", "movieId", "rating", F.lit("popular").alias("source"))
-    )
-    return from_model.unionByName(from_popular)
+    popular = popular_movies(ratings(spark, tables_dir))
+    return serving.answer_all_records(stored_requests(spark, tables_dir), model.user_factors, scorer, popular)
 
 
 # Reference SQL (DuckDB, over the tables as views) stating what the jobs above

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from reelrank.functions.requests import decoded_user_id
 from reelrank.functions.responses import response_value
 from reelrank.operators import serving
 from reelrank.operators.topk import TopKScorer
+from reelrank.plans import request_jobs
+from reelrank.schemas import REQUEST_RECORD_SCHEMA
 
 # Made-up payloads covering valid, malformed and borderline requests.
 PAYLOADS = [
@@ -83,3 +87,43 @@ def test_each_asking_user_is_scored_once(spark):
     got = {(r.offset, r.rank): (r.userId, r.movieId, r.rating) for r in serving.answer_records(decoded, users, scorer).collect()}
     lists = {1: [(10, 4.0), (20, 2.0)], 2: [(20, 3.0), (10, 1.0)]}
     assert got == {(i, rank): (user, *entry) for i, user in enumerate(asked) for rank, entry in enumerate(lists.get(user, []), 1)}
+
+
+@pytest.fixture
+def small_tables(spark, tmp_path):
+    """A model of users 1 and 2, two movies, three ratings, and requests made up for the tests."""
+    values = [b'{"userId":1}', b'{"userId":9}', b"not json", None, b'{"userId":1}', b'{"userId":2}']
+    records = [{"partition": 0, "offset": i, "value": value} for i, value in enumerate(values)]
+    tables = {
+        "user_requests": spark.createDataFrame(records, REQUEST_RECORD_SCHEMA),
+        "saved_user_factors": spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id bigint, features array<float>"),
+        "saved_item_factors": spark.createDataFrame([(10, [4.0, 1.0]), (20, [2.0, 3.0])], "id bigint, features array<float>"),
+        "movie_ratings": spark.createDataFrame(
+            [(1, 30, 4.0, 0), (2, 30, 4.0, 0), (1, 10, 5.0, 0)], "userId bigint, movieId bigint, rating float, timestamp bigint"
+        ),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_fallback_decodes_and_joins_each_record_once(spark, small_tables, capsys):
+    answers = request_jobs.serve_with_fallback(spark, small_tables)
+    answers.explain()
+    plan = capsys.readouterr().out
+    assert "regexp_extract" not in plan and plan.count("decoded-requests") == 2  # to see who asks, and to answer
+    got = {(r.offset, r.rank): (r.userId, r.movieId, r.rating, r.source) for r in answers.collect()}
+    first = {1: (1, 10, 4.0, "model"), 2: (1, 20, 2.0, "model")}
+    assert got == {
+        **{(offset, rank): entry for offset in (0, 4) for rank, entry in first.items()},
+        **{(1, 1): (9, 30, None, "popular"), (1, 2): (9, 10, None, "popular")},
+        **{(5, 1): (2, 20, 3.0, "model"), (5, 2): (2, 10, 1.0, "model")},
+    }
+
+
+def test_known_users_get_no_popular_list(spark):
+    users = spark.createDataFrame([(1, [1.0])], "id bigint, features array<float>")
+    decoded = spark.createDataFrame([(0, 0, 1), (0, 1, 2), (0, 2, None)], "partition int, offset bigint, userId int")
+    popular = spark.createDataFrame([(1, 30)], "rank int, movieId bigint")
+    got = serving.answer_all_records(decoded, users, TopKScorer(users.limit(0)), popular).collect()
+    assert [(r.offset, r.userId, r.movieId, r.source) for r in got] == [(1, 2, 30, "popular")]
