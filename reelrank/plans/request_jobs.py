@@ -21,14 +21,14 @@ def answer_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every servable record paired with its user's ranked top 10."""
     model = saved_model(spark, tables_dir)
     scorer = TopKScorer(model.item_factors)
-    return serving.answer_records(decoded_requests(spark, tables_dir), model.user_factors, scorer)
+    return serving.answer_records(stored_requests(spark, tables_dir), model.user_factors, scorer)
 
 
 def encode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed JSON responses (scores widened to double) per servable record."""
     model = saved_model(spark, tables_dir)
     scorer = TopKScorer(model.item_factors)
-    return serving.response_messages(decoded_requests(spark, tables_dir), model.user_factors, scorer, "double")
+    return serving.response_messages(stored_requests(spark, tables_dir), model.user_factors, scorer, "double")
 
 
 def drop_unservable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

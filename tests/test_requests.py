@@ -127,3 +127,11 @@ def test_known_users_get_no_popular_list(spark):
     popular = spark.createDataFrame([(1, 30)], "rank int, movieId bigint")
     got = serving.answer_all_records(decoded, users, TopKScorer(users.limit(0)), popular).collect()
     assert [(r.offset, r.userId, r.movieId, r.source) for r in got] == [(1, 2, 30, "popular")]
+
+
+@pytest.mark.parametrize("job", [request_jobs.encode_responses, request_jobs.answer_requests])
+def test_answers_decode_each_record_once(spark, small_tables, capsys, job):
+    answers = job(spark, small_tables)
+    answers.explain()
+    assert "regexp_extract" not in capsys.readouterr().out
+    assert {r.offset for r in answers.collect()} == {0, 4, 5}
