@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from table_folders import data_root
+from reelrank.operators.frames import spread_over_cores
 from reelrank.plans import request_jobs
 from reelrank.plans.common import requests, saved_model
 from reelrank.sources.requests import read_request_stream
@@ -79,3 +80,9 @@ def test_minute_volume_counts_late_records_in_their_minute(spark):
     got = {r.minute: r for r in totals.collect()}
     assert {r.minute: r["count"] for r in expected} == {m: r.n_records for m, r in got.items()}
     assert all(r.n_invalid + r.n_unknown + r.n_answered == r.n_records for r in got.values())
+
+
+def test_only_rows_in_few_partitions_are_dealt_anew(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_over_cores(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    assert spread_over_cores(spark.range(0, 100, 1, 3 * cores)).rdd.getNumPartitions() == 3 * cores
